@@ -20,8 +20,20 @@ from . import gold as G
 from . import silver as S
 
 
+def _silver(spark, base_dir, s):
+    from .inputs import silver_sales
+
+    return silver_sales(spark, base_dir, s)
+
+
+def _gold(spark, base_dir, s):
+    from .inputs import gold_sales
+
+    return gold_sales(spark, base_dir, s)
+
+
 def _priced_silver(spark, base_dir, s):
-    return G.price_calendar(S.build_silver(deed_lines(spark, base_dir), s))
+    return G.price_calendar(_silver(spark, base_dir, s))
 
 
 # --------------------------------------------------------------- raw-line profiles
@@ -154,7 +166,7 @@ def zone_quantile_thresholds(spark, base_dir: str, s: Settings = DEFAULT) -> Dat
 
 def surface_by_rooms(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Median, minimum and maximum built surface per type and room count."""
-    sv = S.build_silver(deed_lines(spark, base_dir), s).where(F.col("nb_pieces").isNotNull())
+    sv = _silver(spark, base_dir, s).where(F.col("nb_pieces").isNotNull())
     return sv.groupBy("code_type_local", "nb_pieces").agg(
         F.count(F.lit(1)).alias("n"), median("surface_bati").alias("surface_median"),
         F.min("surface_bati").alias("surface_min"), F.max("surface_bati").alias("surface_max"))
@@ -226,7 +238,7 @@ def room_size_outliers(spark, base_dir: str, s: Settings = DEFAULT, k: int = 20)
 
 def preview_price_by_dept_type(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Price per m² by département x type and by year (n, p10, median, p90)."""
-    g = G.outlier_filter(S.build_silver(deed_lines(spark, base_dir), s), s)
+    g = _gold(spark, base_dir, s)
 
     def stats():
         return [F.count(F.lit(1)).alias("n"), quantiles("prix_m2", [0.1, 0.5, 0.9]).alias("q")]
@@ -266,7 +278,7 @@ def write_semicolon_csv(df: DataFrame, out_dir: str) -> None:
 
 def dataset_fingerprint(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Per département n and median price per m², with run-wide totals and config hash."""
-    g = G.outlier_filter(S.build_silver(deed_lines(spark, base_dir), s), s)
+    g = _gold(spark, base_dir, s)
     a = g.groupBy("code_departement").agg(
         F.count(F.lit(1)).alias("n"), median("prix_m2").alias("prix_m2_median"),
         F.min("annee").alias("_amin"), F.max("annee").alias("_amax"))
@@ -281,20 +293,20 @@ def dataset_fingerprint(spark, base_dir: str, s: Settings = DEFAULT) -> DataFram
 def sales_sample_extract(spark, base_dir: str, s: Settings = DEFAULT, n: int = 1000,
                          seed: int = 42) -> DataFrame:
     """Reproducible extract of n clean sales chosen by a seeded hash of the sale id."""
-    sv = S.build_silver(deed_lines(spark, base_dir), s)
+    sv = _silver(spark, base_dir, s)
     return hash_sample(sv, "id_mutation", n, seed)
 
 
 def sample_per_department(spark, base_dir: str, s: Settings = DEFAULT, n: int = 20,
                           seed: int = 42) -> DataFrame:
     """n gold sales per département chosen by a seeded hash of the sale id."""
-    g = G.outlier_filter(S.build_silver(deed_lines(spark, base_dir), s), s)
+    g = _gold(spark, base_dir, s)
     return hash_sample_per_group(g, ["code_departement"], "id_mutation", n, seed, "rank_in_dep").select(
         "code_departement", "id_mutation", "rank_in_dep")
 
 
 def certificate_scope_list(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Postal codes per département for which certificates must be fetched."""
-    sv = S.build_silver(deed_lines(spark, base_dir), s)
+    sv = _silver(spark, base_dir, s)
     a = sv.groupBy("code_departement").agg(F.array_sort(F.collect_set("code_postal")).alias("codes_postaux"))
     return a.select("code_departement", "codes_postaux", F.size("codes_postaux").cast("int").alias("n_codes"))

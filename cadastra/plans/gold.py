@@ -214,44 +214,44 @@ def gold_run_summary(silver: DataFrame, gold_ref: DataFrame, s: Settings = DEFAU
 
 # ---------------------------------------------------------------- jobs over a table folder
 
-def _silver(spark, base_dir, s):
-    from .inputs import silver_sales
+def _inputs():
+    from . import inputs
 
-    return silver_sales(spark, base_dir, s)
+    return inputs
 
 
 def gold_price_outlier_filter(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Price per m², calendar columns, absolute and relative outlier removal."""
-    return outlier_filter(_silver(spark, base_dir, s), s).select(*OUTLIER_FILTER_COLUMNS)
+    return _inputs().gold_sales(spark, base_dir, s).select(*OUTLIER_FILTER_COLUMNS)
 
 
 def monthly_zone_panel(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Monthly median price per m² and sale count by commune and type."""
-    return monthly_panel(outlier_filter(_silver(spark, base_dir, s), s), ["code_commune"])
+    return monthly_panel(_inputs().gold_sales(spark, base_dir, s), ["code_commune"])
 
 
 def trailing_market_features(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Leak-free trailing 12-month medians (commune, département, cell) per sale."""
-    return trailing_features(outlier_filter(_silver(spark, base_dir, s), s), s).select(*TRAILING_COLUMNS)
+    return _inputs().gold_market(spark, base_dir, s).select(*TRAILING_COLUMNS)
 
 
 def reference_price_with_fallback(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Reference price per m² with fallback, district, city and flag columns."""
-    return gold_market(_silver(spark, base_dir, s), s).select(*REFERENCE_COLUMNS)
+    return _inputs().gold_market(spark, base_dir, s).select(*REFERENCE_COLUMNS)
 
 
 def same_building_index_job(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Indexed price per m² from earlier sales of the same building and type."""
-    return same_building_index(gold_market(_silver(spark, base_dir, s), s), s).select(
+    return same_building_index(_inputs().gold_market(spark, base_dir, s), s).select(
         "id_mutation", "nb_ventes_immeuble", "prix_m2_immeuble_indexe")
 
 
 def resale_asof_match(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Previous sale of the same dwelling, indexed to today's market."""
-    return resale_match(gold_market(_silver(spark, base_dir, s), s), s)
+    return resale_match(_inputs().gold_market(spark, base_dir, s), s)
 
 
 def gold_run_summary_job(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """One-row summary of the gold gates."""
-    sv = _silver(spark, base_dir, s)
-    return gold_run_summary(sv, gold_market(sv, s), s)
+    i = _inputs()
+    return gold_run_summary(i.silver_sales(spark, base_dir, s), i.gold_market(spark, base_dir, s), s)

@@ -73,9 +73,9 @@ def _first_last(sectors: DataFrame, s: Settings, min_years: int = 2) -> DataFram
     """Earliest and latest years with a yearly median, and those medians."""
     pairs = F.filter(F.arrays_zip(F.array(*[F.lit(y) for y in s.vintages]).alias("y"),
                                   F.col("medianes_annuelles").alias("m")), lambda e: e["m"].isNotNull())
+    first, last = F.try_element_at("_pairs", F.lit(1)), F.try_element_at("_pairs", F.lit(-1))
     return sectors.withColumn("_pairs", pairs).where(F.size("_pairs") >= min_years).withColumns({
-        "first_year": F.element_at("_pairs", 1)["y"], "m_first": F.element_at("_pairs", 1)["m"],
-        "last_year": F.element_at("_pairs", -1)["y"], "m_last": F.element_at("_pairs", -1)["m"],
+        "first_year": first["y"], "m_first": first["m"], "last_year": last["y"], "m_last": last["m"],
     }).drop("_pairs")
 
 
