@@ -26,6 +26,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if v is pd.NA or v is pd.NaT:
+        return None
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):
         try:
             v = v.item()
