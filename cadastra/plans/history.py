@@ -26,7 +26,8 @@ SIMULATIONS_SCHEMA = T.MapType(T.StringType(), T.StructType([
 
 def estimates(spark, base_dir: str) -> DataFrame:
     """Estimate history, one row per id (stored copies are identical)."""
-    return table(spark, base_dir, "estimates").dropDuplicates(["id"])
+    est = table(spark, base_dir, "estimates").dropDuplicates(["id"])
+    return est.withColumn("created_at", F.col("created_at").cast("timestamp"))  # stored as UTC wall clock
 
 
 def property_key() -> F.Column:
