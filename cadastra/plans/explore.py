@@ -310,3 +310,19 @@ def certificate_scope_list(spark, base_dir: str, s: Settings = DEFAULT) -> DataF
     sv = _silver(spark, base_dir, s)
     a = sv.groupBy("code_departement").agg(F.array_sort(F.collect_set("code_postal")).alias("codes_postaux"))
     return a.select("code_departement", "codes_postaux", F.size("codes_postaux").cast("int").alias("n_codes"))
+
+
+def outlier_strategy_drops(spark, base_dir: str, s: Settings = DEFAULT, low: float = 0.25, high: float = 4.0,
+                           k: int = 10) -> DataFrame:
+    """The k bounded sales a ratio rule would drop, most extreme ratio first (both sides)."""
+    b = G.bounded(_priced_silver(spark, base_dir, s), s)
+    commune, dept = G.zone_reference(b, s)
+    j = (b.join(commune, ["code_commune", "code_type_local"], "left")
+         .join(F.broadcast(dept), ["code_departement", "code_type_local"], "left"))
+    ref = F.when(F.col("_n_commune") >= s.min_zone_sales_for_median, F.col("_med_commune")) \
+        .otherwise(F.col("_med_dept"))
+    r = j.withColumn("mediane_reference", ref).withColumn("ratio", F.col("prix_m2") / F.col("mediane_reference"))
+    dropped = r.where(~F.col("ratio").between(low, high))
+    extreme = F.abs(F.log("ratio"))
+    return (dropped.orderBy(extreme.desc(), "id_mutation").limit(k)
+            .select("id_mutation", "code_commune", "code_type_local", "prix_m2", "mediane_reference", "ratio"))

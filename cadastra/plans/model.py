@@ -87,6 +87,16 @@ def with_split(df: DataFrame, last_month: int, months: int = 3) -> DataFrame:
                          .when(F.col("mois_index") >= first_val, "validation").otherwise("train"))
 
 
+def holdout_split(df: DataFrame, frac: float = 0.15, seed: int = 42) -> DataFrame:
+    """Random hold-out of ``frac`` of the newest year ('test'), the rest 'train'.
+
+    The draw hashes the sale id with the seed, so it does not depend on partitioning.
+    """
+    newest = df.agg(F.max("annee")).first()[0]
+    draw = F.pmod(seeded_hash("id_mutation", seed), F.lit(10_000)) < int(frac * 10_000)
+    return df.withColumn("split", F.when((F.col("annee") == newest) & draw, "test").otherwise("train"))
+
+
 def feature_rows(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """All gold rows with derived features, split and the model-side filter flag."""
     from .inputs import _memo

@@ -17,6 +17,9 @@ NATURE_NEW_BUILD = "Vente en l'état futur d'achèvement"
 # The eight départements of the Paris region covered by the data.
 REGION_DEPARTEMENTS = ("75", "77", "78", "91", "92", "93", "94", "95")
 
+# First year published by the open sales register.
+FIRST_VINTAGE = 2014
+
 # Dwelling type codes of the sales register: 1 house, 2 flat.
 TYPE_HOUSE = "1"
 TYPE_FLAT = "2"
@@ -50,6 +53,20 @@ class Settings:
     certificate_zone_min: int = 30
     tract_min_households: int = 50
 
+    def validate(self, current_year: int | None = None) -> "Settings":
+        """Fail fast on a scope outside the covered region or impossible vintages."""
+        import datetime
+
+        year = current_year or datetime.date.today().year
+        unknown = sorted(set(self.departements) - set(REGION_DEPARTEMENTS))
+        if unknown:
+            raise ValueError(f"départements outside the covered region: {unknown}")
+        if not all(len(d) == 2 and d.isdigit() for d in self.departements):
+            raise ValueError("a département code is two digits")
+        if not self.vintages or not all(isinstance(v, int) and FIRST_VINTAGE <= v <= year for v in self.vintages):
+            raise ValueError(f"vintages must be integers between {FIRST_VINTAGE} and {year}")
+        return self
+
     def as_json(self) -> str:
         def norm(v):
             if isinstance(v, dict):

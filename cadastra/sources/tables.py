@@ -124,3 +124,34 @@ def read_register_csv(spark: SparkSession, paths: list[str] | str, sep: str = ",
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return force_types(out, DEED_LINE_TYPES)
+
+
+def ring_column(df: DataFrame) -> str:
+    """Name of the polygon column, found by its type (array of struct with x and y)."""
+    for f in df.schema.fields:
+        t = f.dataType
+        if isinstance(t, T.ArrayType) and isinstance(t.elementType, T.StructType):
+            names = {x.name for x in t.elementType.fields}
+            if {"x", "y"} <= names:
+                return f.name
+    raise ValueError("no polygon column (array<struct<x, y>>) in the zone source")
+
+
+def read_first_available(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read the first of ``paths`` that exists (e.g. the full table, else a small reference copy)."""
+    errors = []
+    for p in paths:
+        try:
+            return spark.read.parquet(p)
+        except Exception as e:  # try the next source
+            errors.append(f"{p}: {type(e).__name__}")
+    raise FileNotFoundError("; ".join(errors))
+
+
+def rename_with_aliases(df: DataFrame, aliases: dict[str, str], required: list[str] = ()) -> DataFrame:
+    """Rename columns with an alias map and check that the required columns are present."""
+    out = df.withColumnsRenamed({k: v for k, v in aliases.items() if k in df.columns})
+    missing = sorted(set(required) - set(out.columns))
+    if missing:
+        raise ValueError(f"missing required columns: {missing}")
+    return out

@@ -134,3 +134,22 @@ def test_same_building_index_example(spark):
     extra = g.unionByName(spark.createDataFrame([("S9", "P1", "2", 312, 9600.0, 9000.0)], g.schema))
     s9 = [r for r in gold.same_building_index(extra).collect() if r.id_mutation == "S9"][0]
     assert s9.nb_ventes_immeuble == 2 and math.isclose(s9.prix_m2_immeuble_indexe, 10350.0)
+
+
+def test_settings_validation():
+    from cadastra.settings import Settings
+
+    Settings().validate(current_year=2026)
+    with pytest.raises(ValueError):
+        Settings(departements=("75", "13")).validate(current_year=2026)
+    with pytest.raises(ValueError):
+        Settings(vintages=(2031,)).validate(current_year=2026)
+
+
+def test_ring_column_found_by_type(spark):
+    from cadastra.sources.tables import rename_with_aliases, ring_column
+
+    df = spark.createDataFrame([("A", [{"x": 0.0, "y": 0.0}])], "code string, contour array<struct<x: double, y: double>>")
+    assert ring_column(df) == "contour"
+    with pytest.raises(ValueError):
+        rename_with_aliases(df, {"code": "code_iris"}, required=["code_iris", "ring"])
