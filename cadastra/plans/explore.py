@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.numeric import safe_div
 from ..functions.stats import median, quantiles
 from ..operators.combine import attach_totals, union_all
+from ..operators.quantiles import exact_quantiles
 from ..operators.ranking import hash_sample, hash_sample_per_group, top_n_per_group
 from ..settings import DEFAULT, Settings
 from ..sources.tables import DEED_LINE_CONTENT, deed_lines, read_table
@@ -130,13 +131,11 @@ def lost_sales_by_unit_type(spark, base_dir: str, s: Settings = DEFAULT) -> Data
 def price_m2_percentile_profile(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Per département: n, min, 0.1/1/50/99/99.9 % quantiles and max of price per m²."""
     p = _priced_silver(spark, base_dir, s)
-    a = p.groupBy("code_departement").agg(
-        F.count("prix_m2").alias("n"), F.min("prix_m2").alias("min"),
-        quantiles("prix_m2", [0.001, 0.01, 0.5, 0.99, 0.999]).alias("q"),
-        F.max("prix_m2").alias("max"))
-    return a.select("code_departement", "n", "min",
-                    *[F.col("q")[i].alias(n) for i, n in enumerate(["p001", "p01", "p50", "p99", "p999"])],
-                    "max")
+    q = exact_quantiles(p, ["code_departement"], "prix_m2",
+                        {"p001": 0.001, "p01": 0.01, "p50": 0.5, "p99": 0.99, "p999": 0.999}, count_col="n")
+    mm = p.groupBy("code_departement").agg(F.min("prix_m2").alias("min"), F.max("prix_m2").alias("max"))
+    return q.join(mm, "code_departement").select("code_departement", "n", "min", "p001", "p01", "p50", "p99",
+                                                 "p999", "max")
 
 
 def absolute_bound_violations(spark, base_dir: str, s: Settings = DEFAULT, k: int = 10) -> DataFrame:
@@ -280,8 +279,8 @@ def dataset_fingerprint(spark, base_dir: str, s: Settings = DEFAULT) -> DataFram
     """Per département n and median price per m², with run-wide totals and config hash."""
     g = _gold(spark, base_dir, s)
     a = g.groupBy("code_departement").agg(
-        F.count(F.lit(1)).alias("n"), median("prix_m2").alias("prix_m2_median"),
-        F.min("annee").alias("_amin"), F.max("annee").alias("_amax"))
+        F.count(F.lit(1)).alias("n"), F.min("annee").alias("_amin"), F.max("annee").alias("_amax")).join(
+        exact_quantiles(g, ["code_departement"], "prix_m2", {"prix_m2_median": 0.5}), "code_departement")
     w = Window.partitionBy(F.lit(0))
     return a.select("code_departement", "n", "prix_m2_median",
                     F.sum("n").over(w).cast("bigint").alias("n_total"),

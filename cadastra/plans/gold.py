@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import month_index, safe_div
 from ..functions.stats import median
+from ..operators.quantiles import exact_quantiles
 from ..settings import DEFAULT, NATURE_NEW_BUILD, TYPE_HOUSE, Settings
 
 
@@ -38,11 +39,14 @@ def bounded(priced: DataFrame, s: Settings = DEFAULT) -> DataFrame:
 
 
 def zone_reference(bounded_df: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Whole-history medians: commune x type (n >= 20) else département x type."""
-    commune = bounded_df.groupBy("code_commune", "code_type_local").agg(
-        median("prix_m2").alias("_med_commune"), F.count(F.lit(1)).alias("_n_commune"))
-    dept = bounded_df.groupBy("code_departement", "code_type_local").agg(
-        median("prix_m2").alias("_med_dept"))
+    """Whole-history medians: commune x type (n >= 20) else département x type.
+
+    Both zones can be hot (one commune holds a tenth of the sales, a département a
+    third), so the medians come from the distributed exact quantile operator.
+    """
+    commune = exact_quantiles(bounded_df, ["code_commune", "code_type_local"], "prix_m2", {"_med_commune": 0.5},
+                              count_col="_n_commune")
+    dept = exact_quantiles(bounded_df, ["code_departement", "code_type_local"], "prix_m2", {"_med_dept": 0.5})
     return commune, dept
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import safe_div
 from ..functions.stats import median
+from ..operators.quantiles import exact_quantiles
 from ..settings import DEFAULT, Settings
 from ..sources.tables import DEED_LINE_CONTENT
 
@@ -129,9 +130,10 @@ def silver_stages(lines: DataFrame, s: Settings = DEFAULT) -> SilverStages:
     sized = single.where(F.col("surface_bati") >= s.min_surface)
     located = sized.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
                           & F.col("code_commune").isNotNull())
-    # One centroid per département: at most ~100 rows, so broadcasting it is safe.
-    centroids = located.groupBy("code_departement").agg(
-        median("latitude").alias("_dep_lat"), median("longitude").alias("_dep_lon"))
+    # One centroid per département (a département can hold a third of the sales: exact
+    # medians without gathering it); at most ~100 rows, so broadcasting it is safe.
+    centroids = exact_quantiles(located, ["code_departement"], "latitude", {"_dep_lat": 0.5}).join(
+        exact_quantiles(located, ["code_departement"], "longitude", {"_dep_lon": 0.5}), "code_departement")
     coherent = (located.join(F.broadcast(centroids), "code_departement", "left")
                 .where(in_bounds(s)
                        & (F.abs(F.col("latitude") - F.col("_dep_lat")) <= s.max_centroid_gap_deg)
