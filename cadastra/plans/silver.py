@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,8 +129,10 @@ def silver_stages(lines: DataFrame, s: Settings = DEFAULT) -> SilverStages:
     multi = per_sale.where(F.col("nb_logements") > 1)
     single = per_sale.where(F.col("nb_logements") == 1)
     sized = single.where(F.col("surface_bati") >= s.min_surface)
+    # Read by the centroid medians and by the coherence filter: kept once (memory, then
+    # disk), recomputed from lineage if an executor is lost.
     located = sized.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
-                          & F.col("code_commune").isNotNull())
+                          & F.col("code_commune").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     # One centroid per département (a département can hold a third of the sales: exact
     # medians without gathering it); at most ~100 rows, so broadcasting it is safe.
     centroids = exact_quantiles(located, ["code_departement"], "latitude", {"_dep_lat": 0.5}).join(
