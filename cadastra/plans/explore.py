@@ -325,3 +325,15 @@ def outlier_strategy_drops(spark, base_dir: str, s: Settings = DEFAULT, low: flo
     extreme = F.abs(F.log("ratio"))
     return (dropped.orderBy(extreme.desc(), "id_mutation").limit(k)
             .select("id_mutation", "code_commune", "code_type_local", "prix_m2", "mediane_reference", "ratio"))
+
+
+def write_sales_sample(spark, base_dir: str, out_dir: str, s: Settings = DEFAULT, n: int = 1000,
+                       seed: int = 42) -> None:
+    """Write the reproducible extract of clean sales as one ';'-separated CSV with header."""
+    write_semicolon_csv(sales_sample_extract(spark, base_dir, s, n, seed), out_dir)
+
+
+def export_district_market(spark, base_dir: str, out_dir: str, s: Settings = DEFAULT) -> None:
+    """Write the district market report as one ';'-separated CSV with header."""
+    write_semicolon_csv(district_market_report(spark, base_dir, s).orderBy(
+        "ville", "arrondissement", "code_type_local", "annee"), out_dir)

@@ -196,6 +196,13 @@ def fitted_model(spark, base_dir: str, s: Settings = DEFAULT) -> FittedModel:
     return _MODELS[key]
 
 
+def run_training(spark, base_dir: str, out_dir: str, s: Settings = DEFAULT) -> dict:
+    """Train, save the refit model (with its category lists) and its summary; return the summary."""
+    m = fitted_model(spark, base_dir, s)
+    m.save(spark, out_dir)
+    return m.info()
+
+
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Rows + prediction_prix_m2 = exp(predicted ln price)."""
     out = model.transform(_prep(rows)).withColumn("prediction_prix_m2", F.exp("prediction"))
