@@ -337,11 +337,9 @@ def band_width_terciles(spark, base_dir: str, s: Settings = DEFAULT) -> DataFram
     f = feature_rows(spark, base_dir, s).where(F.col("filtre_ok") & (F.col("split") == "validation"))
     r = score_rows(spark, base_dir, f, s, model="early").withColumn(
         "demi_largeur", 100 * (F.col("high") - F.col("low")) / (2 * F.col("prediction_prix_m2")))
-    t = r.agg(quantiles("demi_largeur", [1 / 3, 0.5, 2 / 3]).alias("t"))
-    from ..operators.combine import attach_totals
-
-    out = attach_totals(r.select("id_mutation", "demi_largeur"),
-                        t.select(F.col("t")[0].alias("t1"), F.col("t")[1].alias("med"), F.col("t")[2].alias("t2")))
+    t1, med, t2 = r.agg(quantiles("demi_largeur", [1 / 3, 0.5, 2 / 3])).first()[0] or [None] * 3  # three numbers
+    out = r.select("id_mutation", "demi_largeur", F.lit(t1).cast("double").alias("t1"),
+                   F.lit(med).cast("double").alias("med"), F.lit(t2).cast("double").alias("t2"))
     label = F.when(F.col("demi_largeur") <= F.col("t1"), "etroite").when(
         F.col("demi_largeur") <= F.col("t2"), "moyenne").otherwise("large")
     return out.select("id_mutation", "demi_largeur", "t1", "med", "t2", label.alias("label"))

@@ -9,9 +9,11 @@ A sale (``id_mutation``) spans several lines (one per lot x parcel x unit). The
 5. sets aside multi-dwelling sales, and
 6. filters tiny surfaces and missing or incoherent coordinates.
 
-All per-sale work is keyed by ``id_mutation``. The lines are hash-partitioned on that
-key once; every later ``distinct``/``groupBy``/``join`` keyed by a superset of it
-reuses that partitioning, so the whole per-sale stage costs a single shuffle.
+All per-sale work is keyed by ``id_mutation``. Each per-sale branch (header, dwellings,
+land, address) reads only the columns it needs and is hash-partitioned by sale id;
+every ``distinct``/``groupBy`` keyed by a superset of the sale id reuses that
+partitioning, and the joins that assemble a sale need no further shuffle. The optimizer
+folds the duplicate-line removal into the branches that depend on it.
 """
 
 from __future__ import annotations
