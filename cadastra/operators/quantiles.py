@@ -25,14 +25,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Largest group whose exact quantiles may be merged in one task (its value -> count map
+# then holds at most this many entries).
+MAX_VALUES_IN_TASK = 1_000_000
+
+
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
-                    count_col: str | None = None, buckets: int = 64, accuracy: int = 10000) -> DataFrame:
+                    count_col: str | None = None, buckets: int = 64, accuracy: int = 10000,
+                    max_in_task: int | None = MAX_VALUES_IN_TASK) -> DataFrame:
     """One row per group of ``keys``: exact interpolated quantiles named as in ``probs``.
 
-    NULL values are ignored; groups without values are absent.
+    NULL values are ignored; groups without values are absent. With no keys the whole
+    input is one group. When ``max_in_task`` is set, the group sizes are counted first
+    (one cheap aggregate) and, if no group exceeds it, Spark's exact ``percentile``
+    computes the result directly; larger groups take the distributed path.
     """
-    k = list(keys)
-    v = df.select(*k, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    k = list(keys) or ["_all"]
+    base = df if keys else df.withColumn("_all", F.lit(0))
+    v = base.select(*k, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    if max_in_task is not None:
+        biggest = v.groupBy(*k).count().agg(F.max("count")).first()[0]
+        if biggest is None or biggest <= max_in_task:
+            names = list(probs)
+            a = v.groupBy(*k).agg(F.count(F.lit(1)).alias("_n"),
+                                  F.percentile("_v", F.array(*[F.lit(float(probs[n])) for n in names])).alias("_q"))
+            cols = [*k, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]]
+            if count_col:
+                cols.append(F.col("_n").alias(count_col))
+            out = a.select(*cols)
+            return out if keys else out.drop("_all")
     grid = [i / buckets for i in range(1, buckets)]
     sketch = v.groupBy(*k).agg(F.count(F.lit(1)).alias("_n"),
                                F.percentile_approx("_v", grid, accuracy).alias("_cuts"))
@@ -61,4 +82,4 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
     out = interp.groupBy(*k).agg(*[F.max(F.when(F.col("_q") == name, F.col("_val"))).alias(name) for name in probs])
     if count_col:
         out = out.join(sketch.select(*k, F.col("_n").alias(count_col)), k)
-    return out
+    return out if keys else out.drop("_all")

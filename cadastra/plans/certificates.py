@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import safe_div
-from ..functions.stats import median
 from ..functions.text import leading_number, street_key, strip_house_number, strip_postal_tail
 from ..operators.combine import union_all
+from ..operators.quantiles import exact_quantiles
 from ..settings import DEFAULT, Settings
 from .inputs import gold_market, gold_sales, table
 
@@ -215,8 +215,8 @@ def _indexed(spark, base_dir, s):
 
 def energy_class_price_index(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Median price index by energy class and its gap to class D."""
-    c = _indexed(spark, base_dir, s).groupBy("dpe_classe").agg(
-        F.count(F.lit(1)).alias("n"), median("indice").alias("indice_median"))
+    c = exact_quantiles(_indexed(spark, base_dir, s), ["dpe_classe"], "indice", {"indice_median": 0.5},
+                        count_col="n")
     w = Window.partitionBy(F.lit(0))
     d = F.max(F.when(F.col("dpe_classe") == "D", F.col("indice_median"))).over(w)
     return c.withColumn("ecart_vs_d", F.col("indice_median") - d)
@@ -226,7 +226,7 @@ def new_vs_existing_class_mix(spark, base_dir: str, s: Settings = DEFAULT) -> Da
     """Class mix and price index of new-build versus existing sales."""
     i = _indexed(spark, base_dir, s).withColumn(
         "marche", F.when(F.col("est_vefa"), "neuf").otherwise("ancien"))
-    c = i.groupBy("marche", "dpe_classe").agg(F.count(F.lit(1)).alias("n"), median("indice").alias("indice_median"))
+    c = exact_quantiles(i, ["marche", "dpe_classe"], "indice", {"indice_median": 0.5}, count_col="n")
     return c.withColumn("share_in_market", F.col("n") / F.sum("n").over(Window.partitionBy("marche"))).select(
         "marche", "dpe_classe", "n", "share_in_market", "indice_median")
 
@@ -234,9 +234,9 @@ def new_vs_existing_class_mix(spark, base_dir: str, s: Settings = DEFAULT) -> Da
 def _discount(df: DataFrame, keys: list) -> DataFrame:
     cd = F.col("dpe_classe").isin("C", "D")
     fg = F.col("dpe_classe").isin("F", "G")
-    a = df.groupBy(*keys).agg(
-        F.count_if(cd).alias("n_cd"), F.count_if(fg).alias("n_fg"),
-        median(F.when(cd, F.col("indice"))).alias("med_cd"), median(F.when(fg, F.col("indice"))).alias("med_fg"))
+    a = df.groupBy(*keys).agg(F.count_if(cd).alias("n_cd"), F.count_if(fg).alias("n_fg"))
+    a = (a.join(exact_quantiles(df.where(cd), keys, "indice", {"med_cd": 0.5}), keys, "left")
+         .join(exact_quantiles(df.where(fg), keys, "indice", {"med_fg": 0.5}), keys, "left"))
     return a.withColumn("decote", F.col("med_fg") - F.col("med_cd"))
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import safe_div
-from ..functions.stats import median, quantiles
 from ..operators.combine import attach_totals, union_all
 from ..operators.quantiles import exact_quantiles
 from ..operators.ranking import hash_sample, hash_sample_per_group, top_n_per_group
@@ -154,11 +153,11 @@ def absolute_bound_violations(spark, base_dir: str, s: Settings = DEFAULT, k: in
 def zone_quantile_thresholds(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Per commune and type: 1 %/99 % thresholds, fallback method, busiest-zone rank."""
     b = G.bounded(_priced_silver(spark, base_dir, s), s)
-    a = b.groupBy("code_commune", "code_type_local").agg(
-        F.count(F.lit(1)).alias("n"), quantiles("prix_m2", [0.01, 0.99]).alias("q"))
+    a = exact_quantiles(b, ["code_commune", "code_type_local"], "prix_m2", {"q01": 0.01, "q99": 0.99},
+                        count_col="n")
     w = Window.orderBy(F.desc("n"), "code_commune", "code_type_local")  # one row per zone
     return a.select(
-        "code_commune", "code_type_local", "n", F.col("q")[0].alias("q01"), F.col("q")[1].alias("q99"),
+        "code_commune", "code_type_local", "n", "q01", "q99",
         F.when(F.col("n") >= s.min_zone_sales_for_median, "commune").otherwise("departement").alias("methode"),
         F.row_number().over(w).cast("int").alias("rank_by_n"))
 
@@ -166,9 +165,11 @@ def zone_quantile_thresholds(spark, base_dir: str, s: Settings = DEFAULT) -> Dat
 def surface_by_rooms(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Median, minimum and maximum built surface per type and room count."""
     sv = _silver(spark, base_dir, s).where(F.col("nb_pieces").isNotNull())
-    return sv.groupBy("code_type_local", "nb_pieces").agg(
-        F.count(F.lit(1)).alias("n"), median("surface_bati").alias("surface_median"),
-        F.min("surface_bati").alias("surface_min"), F.max("surface_bati").alias("surface_max"))
+    keys = ["code_type_local", "nb_pieces"]
+    q = exact_quantiles(sv, keys, "surface_bati", {"surface_median": 0.5})
+    a = sv.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("surface_bati").alias("surface_min"),
+                              F.max("surface_bati").alias("surface_max"))
+    return a.join(q, keys, "left").select(*keys, "n", "surface_median", "surface_min", "surface_max")
 
 
 STRATEGIES = ["aucune", "bornes", "quantiles", "bornes_ratio_025_4", "bornes_ratio_035_3"]
@@ -180,7 +181,7 @@ def outlier_strategy_comparison(spark, base_dir: str, s: Settings = DEFAULT) ->
     lo, hi = s.prix_m2_bounds
     in_b = F.col("prix_m2").between(lo, hi)
     b = p.where(in_b)
-    zq = b.groupBy("code_commune", "code_type_local").agg(quantiles("prix_m2", [0.01, 0.99]).alias("_zq"))
+    zq = exact_quantiles(b, ["code_commune", "code_type_local"], "prix_m2", {"_q01": 0.01, "_q99": 0.99})
     commune, dept = G.zone_reference(b, s)
     j = (p.join(zq, ["code_commune", "code_type_local"], "left")
          .join(commune, ["code_commune", "code_type_local"], "left")
@@ -195,18 +196,18 @@ def outlier_strategy_comparison(spark, base_dir: str, s: Settings = DEFAULT) ->
     strategies = F.array(
         F.lit("aucune"),
         F.when(in_b, F.lit("bornes")),
-        F.when(in_b & F.col("prix_m2").between(F.col("_zq")[0], F.col("_zq")[1]), F.lit("quantiles")),
+        F.when(in_b & F.col("prix_m2").between(F.col("_q01"), F.col("_q99")), F.lit("quantiles")),
         F.when(ratio_ok(0.25, 4.0), F.lit("bornes_ratio_025_4")),
         F.when(ratio_ok(0.35, 3.0), F.lit("bornes_ratio_035_3")),
     )
     e = j.select("prix_m2", F.explode(F.filter(strategies, lambda x: x.isNotNull())).alias("strategy"))
-    a = e.groupBy("strategy").agg(
-        F.count(F.lit(1)).alias("n_kept"), quantiles("prix_m2", [0.5, 0.01]).alias("q"),
-        F.min("prix_m2").alias("min"), F.max("prix_m2").alias("max"))
-    w = Window.partitionBy(F.lit(0))
+    a = e.groupBy("strategy").agg(F.count(F.lit(1)).alias("n_kept"), F.min("prix_m2").alias("min"),
+                                  F.max("prix_m2").alias("max")).join(
+        exact_quantiles(e, ["strategy"], "prix_m2", {"median": 0.5, "p01": 0.01}), "strategy", "left")
+    w = Window.partitionBy(F.lit(0))  # five rows
     total = F.max(F.when(F.col("strategy") == "aucune", F.col("n_kept"))).over(w)
     return a.select("strategy", "n_kept", (F.lit(1.0) - F.col("n_kept") / total).alias("loss"),
-                    F.col("q")[0].alias("median"), F.col("q")[1].alias("p01"), "min", "max")
+                    "median", "p01", "min", "max")
 
 
 def coordinate_anomalies(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
@@ -239,18 +240,14 @@ def preview_price_by_dept_type(spark, base_dir: str, s: Settings = DEFAULT) -> D
     """Price per m² by département x type and by year (n, p10, median, p90)."""
     g = _gold(spark, base_dir, s)
 
-    def stats():
-        return [F.count(F.lit(1)).alias("n"), quantiles("prix_m2", [0.1, 0.5, 0.9]).alias("q")]
-
-    a = g.groupBy("code_departement", "code_type_local").agg(*stats()).select(
+    probs = {"p10": 0.1, "median": 0.5, "p90": 0.9}
+    a = exact_quantiles(g, ["code_departement", "code_type_local"], "prix_m2", probs, count_col="n").select(
         F.lit("dep_type").alias("grouping"), "code_departement", "code_type_local",
-        F.lit(None).cast("int").alias("annee"), "n", "q")
-    b = g.groupBy("annee").agg(*stats()).select(
+        F.lit(None).cast("int").alias("annee"), "n", *probs)
+    b = exact_quantiles(g, ["annee"], "prix_m2", probs, count_col="n").select(
         F.lit("annee").alias("grouping"), F.lit(None).cast("string").alias("code_departement"),
-        F.lit(None).cast("string").alias("code_type_local"), "annee", "n", "q")
-    return a.unionByName(b).select("grouping", "code_departement", "code_type_local", "annee", "n",
-                                   F.col("q")[0].alias("p10"), F.col("q")[1].alias("median"),
-                                   F.col("q")[2].alias("p90"))
+        F.lit(None).cast("string").alias("code_type_local"), "annee", "n", *probs)
+    return a.unionByName(b)
 
 
 def district_market_report(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
@@ -258,12 +255,11 @@ def district_market_report(spark, base_dir: str, s: Settings = DEFAULT) -> DataF
     from .inputs import gold_market
 
     g = gold_market(spark, base_dir, s).where(F.col("arrondissement").isNotNull())
-    a = g.groupBy("ville", "arrondissement", "code_type_local", "annee").agg(
-        F.count(F.lit(1)).alias("n"), quantiles("prix_m2", [0.25, 0.5, 0.75]).alias("q"),
-        F.avg(F.col("prix_m2_reference_12m").isNotNull().cast("double")).alias("share_with_reference"))
-    a = a.select("ville", "arrondissement", "code_type_local", "annee", "n",
-                 F.col("q")[0].alias("p25"), F.col("q")[1].alias("median"), F.col("q")[2].alias("p75"),
-                 "share_with_reference")
+    keys = ["ville", "arrondissement", "code_type_local", "annee"]
+    a = g.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.col("prix_m2_reference_12m").isNotNull().cast("double")).alias("share_with_reference")).join(
+        exact_quantiles(g, keys, "prix_m2", {"p25": 0.25, "median": 0.5, "p75": 0.75}), keys, "left")
     w = Window.partitionBy("ville", "code_type_local", "annee")
     return a.withColumn("facteur_max_min", F.max("median").over(w) / F.min("median").over(w)).select(
         "ville", "arrondissement", "code_type_local", "annee", "n", "p25", "median", "p75",

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import month_index, safe_div
-from ..functions.stats import median
 from ..operators.quantiles import exact_quantiles
 from ..settings import DEFAULT, NATURE_NEW_BUILD, TYPE_HOUSE, Settings
 
@@ -72,8 +71,8 @@ OUTLIER_FILTER_COLUMNS = ["id_mutation", "code_commune", "code_departement", "co
 
 def monthly_panel(gold: DataFrame, zone_cols: list[str], value: str = "prix_m2") -> DataFrame:
     """Median and count of ``value`` per zone x type x month."""
-    return gold.groupBy(*zone_cols, "code_type_local", "mois_index").agg(
-        median(value).alias("med"), F.count(F.lit(1)).alias("n"))
+    return exact_quantiles(gold, [*zone_cols, "code_type_local", "mois_index"], value, {"med": 0.5},
+                           count_col="n")
 
 
 def trailing_panel(panel: DataFrame, zone_cols: list[str], months: int = 12) -> DataFrame:
@@ -153,8 +152,8 @@ def same_building_index(gold_ref: DataFrame, s: Settings = DEFAULT) -> DataFrame
                        (F.col("prix_m2") / F.col("prix_m2_reference_12m")).alias("ratio"),
                        F.explode(F.sequence(F.col("mois_index") + 1, F.col("mois_index") + w))
                        .alias("mois_index")))
-    per_month = informs.groupBy("id_parcelle", "code_type_local", "mois_index").agg(
-        median("ratio").alias("_ratio_med"), F.count(F.lit(1)).alias("_n"))
+    per_month = exact_quantiles(informs, ["id_parcelle", "code_type_local", "mois_index"], "ratio",
+                                {"_ratio_med": 0.5}, count_col="_n")
     j = gold_ref.join(per_month, ["id_parcelle", "code_type_local", "mois_index"], "left")
     return j.withColumns({
         "nb_ventes_immeuble": F.coalesce(F.col("_n"), F.lit(0)).cast("bigint"),

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_up
-from ..functions.stats import most_frequent, quantiles
+from ..functions.stats import most_frequent
 from ..functions.text import commune_key
+from ..operators.quantiles import exact_quantiles
 from ..operators.ranking import top_n_per_group
 from ..settings import DEFAULT, Settings
 from .inputs import gold_market, table
@@ -36,15 +37,17 @@ def sector_table(gold: DataFrame, s: Settings = DEFAULT, year: int | None = None
     """Per commune x type statistics of existing homes, with yearly medians and counts."""
     year = year if year is not None else last_year(gold)
     old = gold.where(~F.col("est_vefa"))
-    per_year = old.groupBy("code_commune", "code_type_local", "annee").agg(
-        F.count(F.lit(1)).alias("n"), quantiles("prix_m2", [0.5, 0.1, 0.9]).alias("q"))
-    yearly = per_year.groupBy("code_commune", "code_type_local").agg(
+    probs = {"m": 0.5, "p10": 0.1, "p90": 0.9}
+    keys = ["code_commune", "code_type_local"]
+    per_year = exact_quantiles(old, keys + ["annee"], "prix_m2", probs, count_col="n").select(
+        *keys, "annee", "n", F.array("m", "p10", "p90").alias("q"))
+    yearly = per_year.groupBy(*keys).agg(
         F.map_from_entries(F.collect_list(F.struct("annee", F.struct("n", "q")))).alias("by_year"))
-    whole = old.groupBy("code_commune", "code_type_local").agg(
-        F.count(F.lit(1)).alias("n_total"), quantiles("prix_m2", [0.5, 0.1, 0.9]).alias("q_all"),
-        most_frequent("nom_commune").alias("nom_secteur"),
-        F.min("code_departement").alias("code_departement"))
-    j = whole.join(yearly, ["code_commune", "code_type_local"])
+    whole = old.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_total"), most_frequent("nom_commune").alias("nom_secteur"),
+        F.min("code_departement").alias("code_departement")).join(
+        exact_quantiles(old, keys, "prix_m2", probs).select(*keys, F.array("m", "p10", "p90").alias("q_all")), keys)
+    j = whole.join(yearly, keys)
     ly = F.element_at(F.col("by_year"), F.lit(year))
     use_last = F.coalesce(ly["n"] >= 10, F.lit(False))
     q = F.when(use_last, ly["q"]).otherwise(F.col("q_all"))
@@ -150,8 +153,8 @@ def rebase_sales_to_latest_year(spark, base_dir: str, s: Settings = DEFAULT) ->
     m_y = F.element_at(F.col("medianes_annuelles"), (y - s.vintages[0] + 1).cast("int"))
     r = j.withColumn("_m_y", m_y).where(F.col("_m_y").isNotNull()).withColumn(
         "prix_m2_rebase", F.col("prix_m2") * F.col("m_last") / F.col("_m_y"))
-    a = r.groupBy("code_commune", "code_type_local").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("prix_m2_rebase", F.lit(0.5)).alias("median_rebase"))
+    a = exact_quantiles(r, ["code_commune", "code_type_local"], "prix_m2_rebase", {"median_rebase": 0.5},
+                        count_col="n")
     return a.withColumn("valeur_rebase", F.round(F.col("median_rebase") / 100, 0) * 100)
 
 
@@ -164,19 +167,23 @@ def price_map(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     e = g.select("code_type_local", "code_commune", "code_departement", "nom_commune", "annee",
                  "prix_m2", "latitude", "longitude", F.explode(_segments()).alias("segment"))
     last = F.col("annee") == ly
-
-    def when_last(c):
-        return F.when(last, F.col(c))
-
-    a = e.groupBy("code_type_local", "segment", "code_commune").agg(
+    keys = ["code_type_local", "segment", "code_commune"]
+    # every (scope, measure) pair as its own group, so one quantile pass serves all of them
+    pairs = [(sc, m) for sc in ("all", "last") for m in ("prix_m2", "latitude", "longitude")]
+    long = e.select(*keys, F.explode(F.array(*[
+        F.when(F.lit(sc == "all") | last, F.struct(F.lit(f"{sc}|{m}").alias("what"), F.col(m).alias("value")))
+        for sc, m in pairs])).alias("x")).where(F.col("x").isNotNull()).select(*keys, "x.what", "x.value")
+    q = exact_quantiles(long, keys + ["what"], "value", {"q1": 0.25, "med": 0.5, "q3": 0.75})
+    qw = q.groupBy(*keys).agg(*[F.max(F.when(F.col("what") == f"{sc}|{m}", F.array("q1", "med", "q3"))).alias(
+        f"{ {'prix_m2': 'q', 'latitude': 'lat', 'longitude': 'lon'}[m]}_{sc}") for sc, m in pairs])
+    qw = qw.select(*keys, "q_all", "q_last", F.col("lat_all")[1].alias("_la"), F.col("lat_last")[1].alias("_ll"),
+                   F.col("lon_all")[1].alias("_oa"), F.col("lon_last")[1].alias("_ol")).select(
+        *keys, "q_all", "q_last", F.array("_la").alias("lat_all"), F.array("_ll").alias("lat_last"),
+        F.array("_oa").alias("lon_all"), F.array("_ol").alias("lon_last"))
+    a = e.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_all"), F.count_if(last).alias("n_last"),
-        quantiles("prix_m2", [0.25, 0.5, 0.75]).alias("q_all"),
-        quantiles(when_last("prix_m2"), [0.25, 0.5, 0.75]).alias("q_last"),
-        quantiles("latitude", [0.5]).alias("lat_all"), quantiles(when_last("latitude"), [0.5]).alias("lat_last"),
-        quantiles("longitude", [0.5]).alias("lon_all"),
-        quantiles(when_last("longitude"), [0.5]).alias("lon_last"),
         most_frequent("nom_commune").alias("nom_commune"),
-        F.min("code_departement").alias("code_departement"))
+        F.min("code_departement").alias("code_departement")).join(qw, keys)
     use_last = F.col("n_last") >= 10
 
     def pick(c):
@@ -193,9 +200,8 @@ def price_map(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
 def trend_table(gold: DataFrame, min_n: int = 5) -> DataFrame:
     e = gold.select("code_departement", "code_type_local", "annee", "mois", "mois_index", "prix_m2",
                     F.explode(_segments()).alias("segment"))
-    a = e.groupBy("code_departement", "code_type_local", "segment", "annee", "mois", "mois_index").agg(
-        F.percentile("prix_m2", F.lit(0.5)).alias("prix_m2_median"),
-        F.count(F.lit(1)).alias("n_transactions"))
+    a = exact_quantiles(e, ["code_departement", "code_type_local", "segment", "annee", "mois", "mois_index"],
+                        "prix_m2", {"prix_m2_median": 0.5}, count_col="n_transactions")
     return a.where(F.col("n_transactions") >= min_n).select(
         "code_departement", "code_type_local", "segment", "annee", "mois", "mois_index",
         "prix_m2_median", "n_transactions")

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import safe_div
-from ..functions.stats import median, quantiles
+from ..operators.quantiles import exact_quantiles
 from ..operators.combine import union_all
 from ..operators.ranking import hash_sample_per_group, seeded_hash
 from ..settings import DEFAULT, Settings
@@ -229,9 +229,9 @@ def _validation_scored(spark, base_dir, s):
 def residual_quantiles(val_scored: DataFrame) -> DataFrame:
     """Out-of-sample residual quantiles (log scale) per dwelling type."""
     r = val_scored.withColumn("_res", F.col("label") - F.col("prediction"))
-    return r.groupBy("code_type_local").agg(quantiles("_res", list(BAND_QUANTILES)).alias("_q")).select(
-        "code_type_local", F.least(F.col("_q")[0], F.lit(0.0)).alias("_q_lo"),
-        F.greatest(F.col("_q")[1], F.lit(0.0)).alias("_q_hi"))
+    q = exact_quantiles(r, ["code_type_local"], "_res", {"_lo": BAND_QUANTILES[0], "_hi": BAND_QUANTILES[1]})
+    return q.select("code_type_local", F.least(F.col("_lo"), F.lit(0.0)).alias("_q_lo"),
+                    F.greatest(F.col("_hi"), F.lit(0.0)).alias("_q_hi"))
 
 
 def raw_band(scored: DataFrame, resid: DataFrame) -> DataFrame:
@@ -324,11 +324,12 @@ def band_coverage_report(spark, base_dir: str, s: Settings = DEFAULT) -> DataFra
     """Coverage and median relative width of the calibrated band by class and overall."""
     r = score_rows(spark, base_dir, _test_rows(spark, base_dir, s), s)
     inside = F.col("prix_m2").between(F.col("low"), F.col("high")).cast("double")
-    width = (F.col("high") - F.col("low")) / F.col("prediction_prix_m2")
-    by = r.groupBy("classe").agg(F.count(F.lit(1)).alias("n"), F.avg(inside).alias("couverture"),
-                                 median(width).alias("largeur_mediane"))
-    al = r.agg(F.lit("ALL").alias("classe"), F.count(F.lit(1)).alias("n"), F.avg(inside).alias("couverture"),
-               median(width).alias("largeur_mediane"))
+    r = r.withColumns({"_in": inside, "_w": (F.col("high") - F.col("low")) / F.col("prediction_prix_m2")})
+    by = r.groupBy("classe").agg(F.count(F.lit(1)).alias("n"), F.avg("_in").alias("couverture")).join(
+        exact_quantiles(r, ["classe"], "_w", {"largeur_mediane": 0.5}), "classe", "left")
+    al = r.agg(F.lit("ALL").alias("classe"), F.count(F.lit(1)).alias("n"), F.avg("_in").alias("couverture"))
+    w_all = exact_quantiles(r, [], "_w", {"m": 0.5}).first()
+    al = al.withColumn("largeur_mediane", F.lit(w_all["m"] if w_all else None).cast("double"))
     return by.unionByName(al).withColumn("ok", F.col("couverture") >= 0.80)
 
 
@@ -337,7 +338,8 @@ def band_width_terciles(spark, base_dir: str, s: Settings = DEFAULT) -> DataFram
     f = feature_rows(spark, base_dir, s).where(F.col("filtre_ok") & (F.col("split") == "validation"))
     r = score_rows(spark, base_dir, f, s, model="early").withColumn(
         "demi_largeur", 100 * (F.col("high") - F.col("low")) / (2 * F.col("prediction_prix_m2")))
-    t1, med, t2 = r.agg(quantiles("demi_largeur", [1 / 3, 0.5, 2 / 3])).first()[0] or [None] * 3  # three numbers
+    t = exact_quantiles(r, [], "demi_largeur", {"t1": 1 / 3, "med": 0.5, "t2": 2 / 3}).first()  # three numbers
+    t1, med, t2 = (t["t1"], t["med"], t["t2"]) if t else (None, None, None)
     out = r.select("id_mutation", "demi_largeur", F.lit(t1).cast("double").alias("t1"),
                    F.lit(med).cast("double").alias("med"), F.lit(t2).cast("double").alias("t2"))
     label = F.when(F.col("demi_largeur") <= F.col("t1"), "etroite").when(
@@ -386,8 +388,9 @@ def model_evaluation_metrics(spark, base_dir: str, s: Settings = DEFAULT) -> Dat
 def baseline_predictions(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     f = feature_rows(spark, base_dir, s).where(F.col("filtre_ok"))
     train_rows = f.where(F.col("split") == "train")
-    zone = train_rows.groupBy("code_commune", "code_type_local").agg(median("prix_m2").alias("_zone"))
-    glob = train_rows.agg(median("prix_m2")).first()[0]  # one number
+    zone = exact_quantiles(train_rows, ["code_commune", "code_type_local"], "prix_m2", {"_zone": 0.5})
+    g1 = exact_quantiles(train_rows, [], "prix_m2", {"g": 0.5}).first()  # one number
+    glob = g1["g"] if g1 else None
     test = f.where(F.col("split") == "test").join(zone, ["code_commune", "code_type_local"], "left")
     test = test.withColumn("_global", F.lit(glob).cast("double"))
     return test.withColumns({
@@ -417,7 +420,8 @@ def _seg(name: str, value: Column) -> Column:
 
 def segment_performance_table(scored: DataFrame) -> DataFrame:
     """MAPE and within-20 % of models A and B per segment of nine segmentations."""
-    c = scored.agg(quantiles("prix_m2", [0.25, 0.5, 0.75])).first()[0] or [None] * 3  # three cut points
+    cut = exact_quantiles(scored, [], "prix_m2", {"a": 0.25, "b": 0.5, "c": 0.75}).first()  # three cut points
+    c = [cut["a"], cut["b"], cut["c"]] if cut else [None] * 3
     j = scored
     y = F.col("prix_m2")
     quart = F.when(y <= F.lit(c[0]), "Q1").when(y <= F.lit(c[1]), "Q2").when(y <= F.lit(c[2]), "Q3") \
@@ -540,10 +544,12 @@ def feature_consistency_gap(spark, base_dir: str, s: Settings = DEFAULT) -> Data
                                                           F.col("prix_m2_reference_12m").alias("offline"))
     online = M.latest_market(g, s).select("code_commune", "code_type_local", F.col("prix_reference").alias("online"))
     j = offline.join(online, ["code_commune", "code_type_local"]).where(F.col("offline") != 0)
-    gap = F.abs(F.col("online") - F.col("offline")) / F.col("offline")
+    j = j.withColumn("_gap", F.abs(F.col("online") - F.col("offline")) / F.col("offline"))
+    m = exact_quantiles(j, [], "_gap", {"m": 0.5}).first()  # one number
     return j.agg(F.lit("prix_m2_reference_12m").alias("quantity"), F.count(F.lit(1)).alias("n"),
-                 median(gap).alias("median_gap"), F.avg((gap < 0.05).cast("double")).alias("share_under_5pct"),
-                 F.max(gap).alias("max_gap"))
+                 F.lit(m["m"] if m else None).cast("double").alias("median_gap"),
+                 F.avg((F.col("_gap") < 0.05).cast("double")).alias("share_under_5pct"),
+                 F.max("_gap").alias("max_gap"))
 
 
 def subject_difficult_segments(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import safe_div
-from ..functions.stats import median
+from ..operators.quantiles import exact_quantiles
 from ..operators.combine import union_all
 from ..settings import DEFAULT, Settings
 from ..sources.tables import deed_lines
@@ -32,6 +32,11 @@ def _row_checks(s: Settings) -> dict:
     }
 
 
+def _whole_median(gold: DataFrame):
+    m = exact_quantiles(gold, [], "prix_m2", {"m": 0.5}).first()  # one number
+    return m["m"] if m else None
+
+
 def quality_report(gold: DataFrame, lines: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """One row per declared check with the number of failing rows and the verdict."""
     rc = _row_checks(s)
@@ -42,7 +47,7 @@ def quality_report(gold: DataFrame, lines: DataFrame, s: Settings = DEFAULT) ->
         F.avg(F.col("prix_m2_reference_12m").isNull().cast("double")).alias("null_ref"),
         F.count_distinct(F.when(F.col("code_departement").isin(deps), F.col("code_departement"))).alias("deps"),
         F.count_distinct(F.when(F.col("annee").isin(years), F.col("annee"))).alias("years"),
-        median("prix_m2").alias("med"),
+        F.lit(_whole_median(gold)).cast("double").alias("med"),
         *[F.count_if(c).alias(f"f_{k}") for k, c in rc.items()],
         F.lit(None).cast("bigint").alias("sales0"))
     l0 = lines.agg(*[F.lit(None).alias(c) for c in g.columns if c != "sales0"],

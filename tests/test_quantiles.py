@@ -19,7 +19,8 @@ def test_matches_percentile(spark, buckets):
     rows += [("single", 4.0), ("pair", 1.0), ("pair", 3.0), ("empty", None)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(6)
     probs = {"p0": 0.0, "p01": 0.01, "q1": 0.25, "med": 0.5, "p99": 0.99, "p100": 1.0}
-    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, count_col="n", buckets=buckets).collect()}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, count_col="n", buckets=buckets,
+                                           max_in_task=None).collect()}
     exp = {r.g: r for r in df.groupBy("g").agg(
         F.count("v").alias("n"),
         F.percentile("v", F.array(*[F.lit(p) for p in probs.values()])).alias("q")).collect() if r.n > 0}
@@ -28,3 +29,12 @@ def test_matches_percentile(spark, buckets):
         assert got[g].n == e.n
         for i, name in enumerate(probs):
             assert got[g][name] == pytest.approx(e.q[i], abs=1e-9), (g, name)
+
+
+@pytest.mark.parametrize("max_in_task", [None, 10, 10**6])
+def test_whole_table_and_adaptive_path(spark, max_in_task):
+    rows = [(float(i % 97),) for i in range(2000)] + [(None,)]
+    df = spark.createDataFrame(rows, "v double").repartition(4)
+    got = exact_quantiles(df, [], "v", {"t1": 1 / 3, "t2": 2 / 3}, count_col="n", max_in_task=max_in_task).first()
+    exp = df.agg(F.percentile("v", F.array(F.lit(1 / 3), F.lit(2 / 3)))).first()[0]
+    assert got.n == 2000 and got.t1 == pytest.approx(exp[0]) and got.t2 == pytest.approx(exp[1])
