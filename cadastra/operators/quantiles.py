@@ -36,16 +36,21 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
     """One row per group of ``keys``: exact interpolated quantiles named as in ``probs``.
 
     NULL values are ignored; groups without values are absent. With no keys the whole
-    input is one group. When ``max_in_task`` is set, the group sizes are counted first
-    (one cheap aggregate) and, if no group exceeds it, Spark's exact ``percentile``
-    computes the result directly; larger groups take the distributed path.
+    input is one group. When ``max_in_task`` is set, sizes are checked first (the input's
+    row count, then if needed the largest group's) and, if no group exceeds it, Spark's
+    exact ``percentile`` computes the result directly; larger groups take the
+    distributed path.
     """
     k = list(keys) or ["_all"]
     base = df if keys else df.withColumn("_all", F.lit(0))
     v = base.select(*k, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     if max_in_task is not None:
-        biggest = v.groupBy(*k).count().agg(F.max("count")).first()[0]
-        if biggest is None or biggest <= max_in_task:
+        # a narrow count first (no shuffle): when the whole input fits, so does every group
+        small = v.count() <= max_in_task
+        if not small:
+            biggest = v.groupBy(*k).count().agg(F.max("count")).first()[0]
+            small = biggest is None or biggest <= max_in_task
+        if small:
             names = list(probs)
             a = v.groupBy(*k).agg(F.count(F.lit(1)).alias("_n"),
                                   F.percentile("_v", F.array(*[F.lit(float(probs[n])) for n in names])).alias("_q"))
