@@ -11,8 +11,12 @@ def col_(c) -> Column:
 
 
 def round_half_up(c, digits: int = 2) -> Column:
-    """Round half away from zero on the decimal value (Spark ``round`` is HALF_UP)."""
-    return F.round(col_(c), digits)
+    """Round half away from zero on the decimal value of a double.
+
+    The double is first read as a 9-decimal number, so 8709.975 (stored as 8709.97499…)
+    rounds to 8709.98 as written, not to 8709.97 as its binary value would.
+    """
+    return F.round(col_(c).cast("decimal(38,9)"), digits).cast("double")
 
 
 def safe_div(num, den) -> Column:
