@@ -21,6 +21,7 @@ def deed_rows(spark, rows):
 
 
 def flat_line(**kw):
+    """A register line of one flat sale; the sale, address and prices are made up for the test."""
     base = dict(id_mutation="S1", date_mutation=dt.date(2023, 5, 10), nature_mutation="Vente",
                 valeur_fonciere=300000.0, code_postal="75015", code_commune="75115",
                 nom_commune="Paris 15e Arrondissement", code_departement="75", id_parcelle="75115000AB0001",
