@@ -155,3 +155,46 @@ def rename_with_aliases(df: DataFrame, aliases: dict[str, str], required: list[s
     if missing:
         raise ValueError(f"missing required columns: {missing}")
     return out
+
+
+def read_semicolon_text(spark: SparkSession, paths: list[str] | str, encoding: str = "UTF-8") -> DataFrame:
+    """Read ';'-separated files with a header as all-text columns (decimal commas kept as text).
+
+    Used for tract statistics, building-register extracts and rent references; numbers
+    are parsed afterwards with ``functions.numeric.comma_decimal`` / ``try_double``.
+    A glob or several folders are read in one scan; columns are matched by name.
+    """
+    if isinstance(paths, str):
+        paths = [paths]
+    frames = []
+    for p in paths:
+        header = (spark.read.option("header", True).option("sep", ";").option("encoding", encoding)
+                  .csv(p).columns)
+        frames.append(spark.read.option("header", True).option("sep", ";").option("encoding", encoding)
+                      .schema(all_text_schema(header)).csv(p))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def read_rent_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Reference-rent file (';', decimal comma, Windows-1252) with normalised column names."""
+    # Windows-1252 is outside Spark's default charset list; allow the JVM's full list.
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    raw = read_semicolon_text(spark, path, encoding="windows-1252")
+    names = {c: c.strip().lower().replace(".", "_") for c in raw.columns}
+    return raw.withColumnsRenamed(names)
+
+
+def read_index_xml(spark: SparkSession, path: str) -> DataFrame:
+    """Quarterly price-index feed (SDMX XML): one row per observation of each series.
+
+    Each ``<Series>`` element carries its key attributes; its ``<Obs>`` children carry
+    ``TIME_PERIOD`` and ``OBS_VALUE``. Attributes are read as text.
+    """
+    series = (spark.read.format("xml").option("rowTag", "Series").option("attributePrefix", "")
+              .option("inferSchema", False).load(path))
+    obs = series.withColumn("o", F.explode_outer("Obs")).drop("Obs")
+    keys = [c for c in obs.columns if c != "o"]
+    return obs.select(*keys, F.col("o.TIME_PERIOD").alias("periode"), F.col("o.OBS_VALUE").alias("obs_value"))
