@@ -57,3 +57,42 @@ def register_attach_coverage(spark, base_dir: str, s: Settings = DEFAULT) -> Dat
     return a.select(F.when(F.col("_g") == 1, F.lit("ALL")).otherwise(F.col("code_departement"))
                     .alias("code_departement"), "n_sales", "n_attached",
                     (F.col("n_attached") / F.col("n_sales")).alias("share"))
+
+
+# Register extracts delivered as one ';' CSV per attribute family, per département folder.
+REGISTER_EXTRACTS = {
+    "links": "rel_batiment_groupe_parcelle",
+    "ffo": "batiment_groupe_ffo_bat",
+    "topo": "batiment_groupe_bdtopo_bat",
+    "monuments": "batiment_groupe_merimee",
+    "social": "batiment_groupe_rpls",
+    "priority": "batiment_groupe_qpv",
+}
+
+
+def register_tables_from_extracts(spark, extract_root: str) -> tuple[DataFrame, DataFrame]:
+    """(links, groups) built from the register's CSV extracts under ``extract_root/<dep>/``.
+
+    Each family is read across all département folders in one scan and reduced to one
+    row per building group before the left joins, so a group listed twice never
+    multiplies the others.
+    """
+    from ..sources.tables import read_semicolon_text
+
+    def read(name):
+        return read_semicolon_text(spark, f"{extract_root.rstrip('/')}/*/{REGISTER_EXTRACTS[name]}.csv")
+
+    links = read("links").select("batiment_groupe_id", "parcelle_id").distinct()
+    key = "batiment_groupe_id"
+    ffo = read("ffo").groupBy(key).agg(*[F.max(c).alias(c) for c in
+                                         ("nb_niveau", "annee_construction", "nb_log", "mat_mur_txt")])
+    topo = read("topo").groupBy(key).agg(F.max("max_hauteur").alias("max_hauteur"))
+    mon = read("monuments").groupBy(key).agg(F.min("distance_batiment_historique_plus_proche")
+                                             .alias("distance_batiment_historique_plus_proche"))
+    soc = read("social").groupBy(key).agg(F.max("nb_log").alias("nb_log_rpls"))
+    qpv = read("priority").select(key).distinct().withColumn("quartier_prioritaire", F.lit(True))
+    groups = (links.select(key).distinct()
+              .join(ffo, key, "left").join(topo, key, "left").join(mon, key, "left")
+              .join(soc, key, "left").join(qpv, key, "left")
+              .withColumn("quartier_prioritaire", F.coalesce("quartier_prioritaire", F.lit(False))))
+    return links, groups

@@ -62,3 +62,26 @@ def test_index_xml_feed(spark):
     rows = sorted((r.IDBANK, r.periode, r.obs_value) for r in df.collect())
     assert rows[0] == ("IPL-75-APP", "2024-Q1", "135.6")
     assert len(rows) == 3 and df.where(F.col("DEP") == "92").count() == 1
+
+
+def test_register_extracts_to_parcel_rollup(spark):
+    from cadastra.plans.register import parcel_rollup, register_tables_from_extracts
+
+    d = tempfile.mkdtemp(prefix="cadastra-src-")
+    # made-up register extracts for two départements
+    _write(f"{d}/75/rel_batiment_groupe_parcelle.csv", "batiment_groupe_id;parcelle_id\nG1;P1\nG2;P1\nG1;P1\n")
+    _write(f"{d}/92/rel_batiment_groupe_parcelle.csv", "batiment_groupe_id;parcelle_id\nG3;P2\n")
+    _write(f"{d}/75/batiment_groupe_ffo_bat.csv",
+           "batiment_groupe_id;nb_niveau;annee_construction;nb_log;mat_mur_txt\nG1;5;1890;10;PIERRE\nG2;7;9999;30;INDETERMINE\n")
+    _write(f"{d}/92/batiment_groupe_ffo_bat.csv",
+           "batiment_groupe_id;nb_niveau;annee_construction;nb_log;mat_mur_txt\nG3;2;1975;1;BRIQUES\n")
+    _write(f"{d}/75/batiment_groupe_bdtopo_bat.csv", "batiment_groupe_id;max_hauteur\nG1;15.5\n")
+    _write(f"{d}/75/batiment_groupe_merimee.csv", "batiment_groupe_id;distance_batiment_historique_plus_proche\nG2;120.4\n")
+    _write(f"{d}/75/batiment_groupe_rpls.csv", "batiment_groupe_id;nb_log\nG2;50\n")
+    _write(f"{d}/92/batiment_groupe_qpv.csv", "batiment_groupe_id\nG3\n")
+    links, groups = register_tables_from_extracts(spark, d)
+    got = {r.id_parcelle: r for r in parcel_rollup(links, groups).collect()}
+    p1, p2 = got["P1"], got["P2"]
+    assert p1.bdnb_nb_niveaux == 7 and p1.bdnb_annee_construction == 1890 and p1.bdnb_nb_logements == 40
+    assert p1.bdnb_mat_mur == "PIERRE" and p1.bdnb_part_logement_social == 1.0 and p1.bdnb_qpv == 0
+    assert p2.bdnb_qpv == 1 and p2.bdnb_hauteur_max is None
