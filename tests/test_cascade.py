@@ -1,0 +1,64 @@
+"""The batch comparable cascade equals a per-subject search written plainly in pandas."""
+
+import math
+
+from pyspark.sql import functions as F
+
+from cadastra.functions.text import commune_search_key
+from cadastra.plans import subjects as S
+from cadastra.plans.inputs import gold_market
+
+PROFILES = S.PROFILES
+ROOTS = S.BIG_CITIES
+
+
+def _root(c):
+    for city in ROOTS:
+        if c == city or c.startswith(city + " "):
+            return city
+    return c
+
+
+def _search(sales, subj):
+    """First (scope, profile) tier with 8 sales, else the first non-empty; nearest 3,000 by surface."""
+    scopes = [("commune", sales[sales.commune_norm == subj.commune_norm])]
+    if _root(subj.commune_norm) != subj.commune_norm:
+        scopes.append(("ville", sales[sales.root == _root(subj.commune_norm)]))
+    scopes.append(("departement", sales[sales.code_departement == subj.departement]))
+    first = None
+    for name, scoped in scopes:
+        typed = scoped[scoped.code_type_local == subj.type_code]
+        for tol, rtol in PROFILES:
+            w = typed[(typed.surface_bati >= subj.area_m2 * (1 - tol)) & (typed.surface_bati <= subj.area_m2 * (1 + tol))]
+            if rtol is not None and subj.rooms_norm is not None and not math.isnan(subj.rooms_norm):
+                w = w[((w.nb_pieces - subj.rooms_norm).abs() <= rtol) | w.nb_pieces.isna()]
+            if len(w) == 0:
+                continue
+            w = w.assign(dist=(w.surface_bati - subj.area_m2).abs()).sort_values(["dist", "id_mutation"]).head(3000)
+            if len(w) >= 8:
+                return name, tol, w
+            if first is None:
+                first = (name, tol, w)
+    return first
+
+
+def test_cascade_matches_per_subject_search(spark, sf001):
+    g = gold_market(spark, sf001)
+    sales = g.select("id_mutation", commune_search_key("nom_commune").alias("commune_norm"), "code_departement",
+                     "code_type_local", "surface_bati", "nb_pieces", "prix_m2").toPandas()
+    sales["root"] = sales.commune_norm.map(_root)
+    subj = S.valid_subjects(spark, sf001, S.DEFAULT).select(
+        "id", "commune_norm", "departement", "type_code", "area_m2", "rooms_norm").toPandas()
+    got = {r.id: r for r in S.comparable_cascade_valuation(spark, sf001).collect()}
+    checked = 0
+    for s in subj.itertuples():
+        res = _search(sales, s)
+        if res is None:
+            assert s.id not in got
+            continue
+        scope, tol, w = res
+        r = got[s.id]
+        assert (r.scope, r.surface_tolerance, r.n_transactions) == (scope, tol, len(w)), s.id
+        assert math.isclose(r.prix_m2_median, round(w.prix_m2.median(), 2), abs_tol=0.011), s.id
+        checked += 1
+    assert checked > 100
