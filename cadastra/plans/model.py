@@ -17,6 +17,7 @@ run shares one training.
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -250,13 +251,24 @@ def reliability_classes(scored_val: DataFrame) -> DataFrame:
 
 
 def conformal_corrections(rows: DataFrame, coverage: float = TARGET_COVERAGE) -> DataFrame:
-    """Per class: the ceil((n+1)·coverage)-th smallest nonconformity score (capped at n)."""
+    """Per class: the ceil((n+1)·coverage)-th smallest nonconformity score (capped at n).
+
+    The order statistic is an exact quantile at position j-1 of the class's sorted
+    scores, so a large class is never ranked in a single task. The classes are the four
+    reliability levels, so the loop below runs at most four distributed computations.
+    """
     sc = rows.withColumn("score", F.greatest(F.col("bas") - F.log("prix_m2"), F.log("prix_m2") - F.col("haut")))
-    n = sc.groupBy("classe").agg(F.count(F.lit(1)).alias("n"))
-    ranked = sc.join(n, "classe").withColumn(
-        "_r", F.row_number().over(Window.partitionBy("classe").orderBy("score", "id_mutation")))
-    j = F.least(F.ceil((F.col("n") + 1) * coverage), F.col("n"))
-    return ranked.where(F.col("_r") == j).select("classe", "n", F.round("score", 5).alias("correction"))
+    sizes = sorted((r["classe"], r["count"]) for r in sc.groupBy("classe").count().collect())
+    frames = []
+    for classe, n in sizes:
+        j = min(math.ceil((n + 1) * coverage), n)
+        p = 0.0 if n == 1 else (j - 1) / (n - 1)
+        q = exact_quantiles(sc.where(F.col("classe") == classe), [], "score", {"c": p})
+        frames.append(q.select(F.lit(classe).alias("classe"), F.lit(n).cast("bigint").alias("n"),
+                               F.round("c", 5).alias("correction")))
+    if not frames:
+        return rows.sparkSession.createDataFrame([], "classe string, n bigint, correction double")
+    return union_all(frames)
 
 
 class Bands:
