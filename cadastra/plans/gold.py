@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import month_index, safe_div
+from ..functions.numeric import month_index, round_half_up, safe_div
 from ..operators.quantiles import exact_quantiles
 from ..settings import DEFAULT, NATURE_NEW_BUILD, TYPE_HOUSE, Settings
 
@@ -87,7 +87,8 @@ def trailing_panel(panel: DataFrame, zone_cols: list[str], months: int = 12) ->
 
 
 def with_cells(gold: DataFrame) -> DataFrame:
-    return gold.withColumns({"cell_lat": F.round("latitude", 2), "cell_lon": F.round("longitude", 2)})
+    """~1 km cells: coordinates rounded half away from zero to 2 decimals (as written)."""
+    return gold.withColumns({"cell_lat": round_half_up("latitude", 2), "cell_lon": round_half_up("longitude", 2)})
 
 
 def trailing_features(gold: DataFrame, s: Settings = DEFAULT) -> DataFrame:

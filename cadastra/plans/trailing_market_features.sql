@@ -1,6 +1,7 @@
 -- Leak-free trailing 12-month medians of monthly medians, by range self-join on the panel.
 WITH g AS (@@gold_rows@@),
-gc AS (SELECT *, round(latitude, 2) AS clat, round(longitude, 2) AS clon FROM g),
+gc AS (SELECT *, CAST(round(CAST(latitude AS DECIMAL(38, 9)), 2) AS DOUBLE) AS clat,
+                  CAST(round(CAST(longitude AS DECIMAL(38, 9)), 2) AS DOUBLE) AS clon FROM g),
 pc AS (SELECT code_commune, code_type_local, mois_index, median(prix_m2) AS med, count(*) AS n
        FROM gc GROUP BY ALL),
 pd AS (SELECT code_departement, code_type_local, mois_index, median(prix_m2) AS med, count(*) AS n
