@@ -307,3 +307,12 @@ def approx_zone_price_quantiles(spark, base_dir: str, s: Settings = DEFAULT,
         F.approx_count_distinct("id_parcelle", 0.01).alias("n_distinct_parcels"))
     return a.select("code_commune", "code_type_local", "n", F.col("q")[0].alias("q1"),
                     F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"), "n_distinct_parcels")
+
+
+def match_contours(stats: DataFrame, contours: DataFrame, stats_name: str = "nom_commune",
+                   contour_name: str = "nom") -> tuple[DataFrame, DataFrame]:
+    """Attach map contours to commune statistics by normalised name; return rows and match rate."""
+    c = contours.withColumn("_key", commune_key(contour_name)).withColumn("_hit", F.lit(True)).drop(contour_name)
+    j = stats.withColumn("_key", commune_key(stats_name)).join(c, "_key", "left")
+    rate = j.agg(F.avg(F.col("_hit").isNotNull().cast("double")).alias("match_rate"), F.count(F.lit(1)).alias("n"))
+    return j.drop("_key", "_hit"), rate

@@ -103,7 +103,7 @@ def force_types(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
     return df.select(*cols)
 
 
-def read_register_csv(spark: SparkSession, paths: list[str] | str, sep: str = ",") -> DataFrame:
+def read_register_csv(spark: SparkSession, paths: list[str] | str, sep: str = ",", typed: bool = True) -> DataFrame:
     """Read raw register files (``.csv`` or ``.csv.gz``, header line) as all-text columns.
 
     Files of different vintages may carry different column sets; each file is read
@@ -123,7 +123,8 @@ def read_register_csv(spark: SparkSession, paths: list[str] | str, sep: str = ",
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
-    return force_types(out, DEED_LINE_TYPES)
+    # typed=False keeps every value as written, for diagnosing a source format
+    return force_types(out, DEED_LINE_TYPES) if typed else out
 
 
 def ring_column(df: DataFrame) -> str:
@@ -198,3 +199,9 @@ def read_index_xml(spark: SparkSession, path: str) -> DataFrame:
     obs = series.withColumn("o", F.explode_outer("Obs")).drop("Obs")
     keys = [c for c in obs.columns if c != "o"]
     return obs.select(*keys, F.col("o.TIME_PERIOD").alias("periode"), F.col("o.OBS_VALUE").alias("obs_value"))
+
+
+def read_gold(spark: SparkSession, path: str, years: list[int] | None = None) -> DataFrame:
+    """Gold written partitioned by year; a year filter prunes the partitions read."""
+    df = spark.read.option("mergeSchema", True).parquet(path)
+    return df.where(F.col("annee").isin(years)) if years else df

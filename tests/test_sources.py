@@ -85,3 +85,19 @@ def test_register_extracts_to_parcel_rollup(spark):
     assert p1.bdnb_nb_niveaux == 7 and p1.bdnb_annee_construction == 1890 and p1.bdnb_nb_logements == 40
     assert p1.bdnb_mat_mur == "PIERRE" and p1.bdnb_part_logement_social == 1.0 and p1.bdnb_qpv == 0
     assert p2.bdnb_qpv == 1 and p2.bdnb_hauteur_max is None
+
+
+def test_gold_read_back_by_year_and_contour_match(spark):
+    from cadastra.plans.market import match_contours
+    from cadastra.sources.tables import read_gold
+
+    d = tempfile.mkdtemp(prefix="cadastra-src-")
+    rows = spark.createDataFrame([("S1", 2024, "Saint-Denis", 5000.0), ("S2", 2025, "Évry", 3000.0)],
+                                 "id_mutation string, annee int, nom_commune string, prix_m2 double")
+    rows.write.partitionBy("annee").parquet(f"{d}/gold")
+    assert [r.id_mutation for r in read_gold(spark, f"{d}/gold", [2025]).collect()] == ["S2"]
+    # made-up contour properties for the map
+    contours = spark.createDataFrame([("SAINT DENIS", "93066")], "nom string, code string")
+    joined, rate = match_contours(rows, contours)
+    assert rate.first().match_rate == 0.5
+    assert {r.id_mutation: r.code for r in joined.collect()} == {"S1": "93066", "S2": None}
