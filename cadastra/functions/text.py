@@ -77,12 +77,17 @@ def collapse_spaces(c) -> Column:
 
 
 def street_key(c) -> Column:
-    """Normalised street key: upper case, no accents, abbreviations expanded, stop words out."""
-    s = F.regexp_replace(strip_accents_upper(c), STREET_SEPARATORS, " ")
-    for short, full in STREET_ABBREVIATIONS:
-        s = F.regexp_replace(s, rf"\b{short}\b", full)
-    s = F.regexp_replace(s, r"\b(" + "|".join(STREET_STOP_WORDS) + r")\b", " ")
-    return collapse_spaces(s)
+    """Normalised street key: upper case, no accents, abbreviations expanded, stop words out.
+
+    The name is cut into words once; each word is looked up in the abbreviation map and
+    stop words are dropped. No expansion is itself an abbreviation, so this single pass
+    gives the same key as applying the expansions one after another.
+    """
+    words = F.split(F.trim(F.regexp_replace(strip_accents_upper(c), STREET_SEPARATORS, " ")), r"\s+")
+    expansions = F.create_map(*[F.lit(x) for pair in STREET_ABBREVIATIONS for x in pair])
+    stop = F.array(*[F.lit(w) for w in STREET_STOP_WORDS])
+    mapped = F.transform(words, lambda w: F.coalesce(F.try_element_at(expansions, w), w))
+    return F.array_join(F.filter(mapped, lambda w: (w != "") & ~F.array_contains(stop, w)), " ")
 
 
 def strip_house_number(c) -> Column:
