@@ -88,3 +88,16 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
     if count_col:
         out = out.join(sketch.select(*k, F.col("_n").alias(count_col)), k)
     return out if keys else out.drop("_all")
+
+
+def exact_medians(df: DataFrame, keys: list[str], columns: dict[str, str], **kw) -> DataFrame:
+    """Exact medians of several columns per group in one pass: ``{output name: column}``.
+
+    The columns are stacked as (measure, value) rows so a single quantile computation
+    serves all of them, then pivoted back to one column each.
+    """
+    stacked = df.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(name).alias("_m"), F.col(col).cast("double").alias("_val")) for name, col in columns.items()
+    ])).alias("_x")).select(*keys, "_x._m", "_x._val")
+    q = exact_quantiles(stacked, list(keys) + ["_m"], "_val", {"_med": 0.5}, **kw)
+    return q.groupBy(*keys).agg(*[F.max(F.when(F.col("_m") == name, F.col("_med"))).alias(name) for name in columns])

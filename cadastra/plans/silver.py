@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import safe_div
 from ..functions.stats import median
-from ..operators.quantiles import exact_quantiles
+from ..operators.quantiles import exact_medians
 from ..settings import DEFAULT, Settings
 from ..sources.tables import DEED_LINE_CONTENT
 
@@ -137,8 +137,7 @@ def silver_stages(lines: DataFrame, s: Settings = DEFAULT) -> SilverStages:
                           & F.col("code_commune").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     # One centroid per département (a département can hold a third of the sales: exact
     # medians without gathering it); at most ~100 rows, so broadcasting it is safe.
-    centroids = exact_quantiles(located, ["code_departement"], "latitude", {"_dep_lat": 0.5}).join(
-        exact_quantiles(located, ["code_departement"], "longitude", {"_dep_lon": 0.5}), "code_departement")
+    centroids = exact_medians(located, ["code_departement"], {"_dep_lat": "latitude", "_dep_lon": "longitude"})
     coherent = (located.join(F.broadcast(centroids), "code_departement", "left")
                 .where(in_bounds(s)
                        & (F.abs(F.col("latitude") - F.col("_dep_lat")) <= s.max_centroid_gap_deg)

@@ -38,3 +38,12 @@ def test_whole_table_and_adaptive_path(spark, max_in_task):
     got = exact_quantiles(df, [], "v", {"t1": 1 / 3, "t2": 2 / 3}, count_col="n", max_in_task=max_in_task).first()
     exp = df.agg(F.percentile("v", F.array(F.lit(1 / 3), F.lit(2 / 3)))).first()[0]
     assert got.n == 2000 and got.t1 == pytest.approx(exp[0]) and got.t2 == pytest.approx(exp[1])
+
+
+def test_exact_medians_of_several_columns(spark):
+    from cadastra.operators.quantiles import exact_medians
+
+    rows = [("a", 1.0, 10.0), ("a", 3.0, None), ("a", 2.0, 30.0), ("b", 5.0, 7.0)]
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    got = {r.g: (r.mx, r.my) for r in exact_medians(df, ["g"], {"mx": "x", "my": "y"}).collect()}
+    assert got == {"a": (2.0, 20.0), "b": (5.0, 7.0)}
