@@ -56,3 +56,13 @@ def test_attach_totals(spark):
     totals = spark.createDataFrame([(10, 3.5)], "n bigint, share double")
     got = sorted((r.k, r.v, r.n, r.share) for r in attach_totals(rows, totals).collect())
     assert got == [("a", 1, 10, 3.5), ("b", 2, 10, 3.5)]
+
+
+def test_global_row_number_with_a_dominant_key(spark):
+    # nine rows in ten share the first sort key; numbering must stay dense and ordered
+    rows = [("same" if i % 10 else f"k{i:04d}", f"id{i:05d}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, id string").repartition(7)
+    got = sorted(global_row_number(df, ["k", "id"], partitions=5).select("row_id", "k", "id").collect(),
+                 key=lambda r: r.row_id)
+    assert [r.row_id for r in got] == list(range(1, 3001))
+    assert [(r.k, r.id) for r in got] == sorted(rows)

@@ -47,3 +47,16 @@ def test_exact_medians_of_several_columns(spark):
     df = spark.createDataFrame(rows, "g string, x double, y double")
     got = {r.g: (r.mx, r.my) for r in exact_medians(df, ["g"], {"mx": "x", "my": "y"}).collect()}
     assert got == {"a": (2.0, 20.0), "b": (5.0, 7.0)}
+
+
+def test_bucketed_path_under_heavy_ties(spark):
+    # 90 % of the hot group's values are identical: every cut point collapses onto it
+    rows = [("hot", 7.0 if i % 10 else float(i)) for i in range(5000)] + [("cold", 1.0), ("cold", 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    probs = {"p05": 0.05, "med": 0.5, "p95": 0.95, "p99": 0.99}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "v", probs, max_in_task=None, buckets=16).collect()}
+    exp = {r.g: r.q for r in df.groupBy("g").agg(
+        F.percentile("v", F.array(*[F.lit(p) for p in probs.values()])).alias("q")).collect()}
+    for g, q in exp.items():
+        for i, name in enumerate(probs):
+            assert got[g][name] == pytest.approx(q[i])
