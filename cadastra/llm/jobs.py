@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.llm import line_dedup, packing, quality_rules, simhash
+from cadastra.llm import language_id, line_dedup, packing, quality_rules, simhash, source_mixing
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,3 +39,16 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def fingerprint_stability(spark: SparkSession, base_dir: str) -> DataFrame:
     """How near each document's fingerprint stays when its last third is replaced, and how near its neighbour's is."""
     return simhash.compare_with_next(documents(spark, base_dir), simhash.replace_tail)
+
+
+def language_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them, chosen by id, never teaches the model."""
+    docs = documents(spark, base_dir).select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False)))
+    model = language_id.fit(docs.where(~F.col("held_out")))
+    return language_id.predict(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def mixing_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place of every document in a mix where no source exceeds a quarter."""
+    return source_mixing.mix(documents(spark, base_dir)).select("doc_id", "source", "weight", "block", "slot", "start", "in_mix")
