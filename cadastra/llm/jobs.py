@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.llm import language_id, line_dedup, packing, quality_rules, simhash, source_mixing
+from cadastra.llm import (language_id, line_dedup, packing, quality_rules, shingle_join, simhash, source_mixing,
+                          suffix_tree_lm)
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,3 +53,15 @@ def language_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
 def mixing_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place of every document in a mix where no source exceeds a quarter."""
     return source_mixing.mix(documents(spark, base_dir)).select("doc_id", "source", "weight", "block", "slot", "start", "in_mix")
+
+
+def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.75 or more on five-word shingles."""
+    return shingle_join.link_documents(documents(spark, base_dir))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Suffix-tree and unigram scores of every document; a seventh of them, chosen by id, teaches neither."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = documents(spark, base_dir)
+    return suffix_tree_lm.score_documents(docs, docs.where(~held_out)).withColumn("held_out", held_out)
