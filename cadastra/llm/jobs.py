@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.llm import (language_id, line_dedup, packing, quality_rules, shingle_join, simhash, source_mixing,
-                          suffix_tree_lm)
+from cadastra.llm import (language_id, line_dedup, packing, passage_dedup, quality_rules, shingle_join, simhash,
+                          source_mixing, suffix_tree_lm)
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,3 +65,10 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     docs = documents(spark, base_dir)
     return suffix_tree_lm.score_documents(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+
+
+def repeated_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 bytes or more that an earlier document holds are removed: counts and digest of what stays."""
+    kept = passage_dedup.drop_repeated_passages(documents(spark, base_dir))
+    return kept.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("text", 256).alias("kept_sha256"))
