@@ -74,7 +74,8 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = Fa
     confirmed = (found.groupBy("key").agg(F.sum(F.col("first").cast("long")).alias("n_docs"),
                                           F.min(F.struct("id", "mark", "line")).alias("origin"))
                  .where(F.col("n_docs") >= min_docs))
-    doomed = found.join(confirmed, "key")
+    # written first: adaptive execution can then split a very common line's partition in the join
+    doomed = found.join(materialize(confirmed, "shared-lines"), "key")
     if keep_first:
         doomed = doomed.where(~F.struct("id", "mark", "line").eqNullSafe(F.col("origin")))
     drops = doomed.groupBy(F.col("id").alias("drop_id"), F.col("mark").alias("drop_mark")).agg(
