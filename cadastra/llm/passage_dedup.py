@@ -39,9 +39,9 @@ from cadastra.llm.repeats import repeat_filter
 from cadastra.session import materialize
 
 LENGTH = 50
-ANCHOR = 16
+ANCHOR = 32
 CROWD = 4096
-_WINDOWS = 31  # most windows in a strip
+_WINDOWS = 19  # most windows in a strip
 _LAST = (1 << 63) - 1
 _BASE = 0x9E3779B97F4A7C15
 

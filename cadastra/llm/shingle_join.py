@@ -65,7 +65,7 @@ def link_documents(docs: DataFrame, percent: int = 75, words: int = 5, filter_me
         return np.concatenate([np.empty(0, np.uint64), *[shingles(t.as_py(), words) for t in batch.column(0)]])
 
     held_twice = spark.sparkContext.broadcast(
-        repeat_filter(source.select("text"), batch_hashes, 400 * docs.count(), filter_megabytes))
+        repeat_filter(source.select("text"), batch_hashes, 100 * docs.count(), filter_megabytes))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,7 +83,8 @@ def link_documents(docs: DataFrame, percent: int = 75, words: int = 5, filter_me
     described = materialize(source.mapInArrow(describe, "doc_id bigint, n_shingles bigint, class bigint, tokens array<bigint>"), "shingles")
     classes = (described.where("class is not null").groupBy("class")
                .agg(F.first("tokens").alias("tokens"), F.first("n_shingles").alias("n")))
-    classes = materialize(classes, "classes")
+    # copies hold their shingles together: ask again which ones more than one class may hold
+    classes = materialize(_with_shared_shingles(materialize(classes, "classes"), percent, filter_megabytes), "able-classes")
 
     near = materialize(_leader_links(classes, percent), "links")
     groups = connected_components(near)
@@ -100,6 +101,24 @@ def link_documents(docs: DataFrame, percent: int = 75, words: int = 5, filter_me
             .select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")))
 
 
+def _with_shared_shingles(classes: DataFrame, percent: int, filter_megabytes: int) -> DataFrame:
+    """Classes that may share ``percent`` of their shingles with others."""
+    def values(column: pa.Array) -> np.ndarray:
+        return column.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+
+    held_twice = classes.sparkSession.sparkContext.broadcast(repeat_filter(
+        classes.select("tokens"), lambda batch: values(batch.column(0)), 500 * classes.count(), filter_megabytes))
+
+    def able(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column(2).to_numpy()
+            shared = np.concatenate([[0], np.cumsum(held_twice.value.contains(values(batch.column(1))))])
+            ends = np.cumsum(sizes)
+            yield batch.filter(pa.array(100 * (shared[ends] - shared[ends - sizes]) >= percent * sizes))
+
+    return classes.select("class", "tokens", "n").mapInArrow(able, "class bigint, tokens array<bigint>, n bigint")
+
+
 def _similar(a: str, b: str, n_a: str, n_b: str, percent: int):
     common = F.size(F.array_intersect(a, b))
     return 100 * common >= percent * (F.col(n_a) + F.col(n_b) - common)
@@ -108,8 +127,11 @@ def _similar(a: str, b: str, n_a: str, n_b: str, percent: int):
 def _leader_links(classes: DataFrame, percent: int) -> DataFrame:
     """Verified links (a, b) of each class with the leader that each min-hash proposes to it."""
     odd = [int(x) - (1 << 64) if x >= 1 << 63 else int(x) for x in _ODD[8:8 + MIN_HASHES]]
-    keys = F.array(*[F.struct(F.lit(i).alias("i"), F.array_min(
-        F.transform("tokens", lambda t, m=m: F.xxhash64(t.bitwiseXOR(F.lit(m))))).alias("low")) for i, m in enumerate(odd)])
+
+    def lowest(salt: int):
+        return F.array_min(F.transform("tokens", lambda token: F.xxhash64(token.bitwiseXOR(F.lit(salt)))))
+
+    keys = F.array(*[F.struct(F.lit(i).alias("i"), lowest(salt).alias("low")) for i, salt in enumerate(odd)])
     buckets = classes.select("class", F.explode(keys).alias("k")).select("class", "k.i", "k.low")
     leaders = buckets.groupBy("i", "low").agg(F.min("class").alias("leader"), F.count(F.lit(1)).alias("size")).where("size > 1")
     proposed = (buckets.join(leaders, ["i", "low"]).where(F.col("class") != F.col("leader"))

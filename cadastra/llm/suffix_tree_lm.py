@@ -182,7 +182,7 @@ def _candidates(contexts: DataFrame, least: float) -> list[tuple[np.ndarray, np.
             for part in (table[table["depth"] == d] for d in range(DEPTH + 1))]
 
 
-def score_documents(docs: DataFrame, training: DataFrame, least_share: float = 2e-6, id_col: str = "doc_id",
+def score_documents(docs: DataFrame, training: DataFrame, least_share: float = 5e-6, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """One row per document with its word counts, unigram score and suffix-tree score (log10).
 
