@@ -118,7 +118,7 @@ def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(np.exp((low + high) / 2))
 
 
-def fit(training: DataFrame, text_col: str = "text", label_col: str = "lang", per_language: int = 2000) -> LanguageModel:
+def fit(training: DataFrame, text_col: str = "text", label_col: str = "lang", per_language: int = 1000) -> LanguageModel:
     """Learn from labelled rows: document frequencies from all, weights from the bounded sample."""
     labelled = (training.select(F.col(text_col).alias("text"), F.col(label_col).alias("lang"))
                 .where(F.col("text").isNotNull() & F.col("lang").isNotNull()))
@@ -142,8 +142,8 @@ def fit(training: DataFrame, text_col: str = "text", label_col: str = "lang", pe
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [ngram_counts(text.as_py()) for text in batch.column(1)]
-            yield pa.record_batch([batch.column(0), batch.column(2), pa.array([r[0] for r in rows], pa.list_(pa.int64())),
-                                   pa.array([r[1] for r in rows], pa.list_(pa.int64()))],
+            yield pa.record_batch([batch.column(0), batch.column(2), pa.array([r[0].astype(np.int16) for r in rows], pa.list_(pa.int16())),
+                                   pa.array([r[1].astype(np.int32) for r in rows], pa.list_(pa.int32()))],
                                   names=["lang", "rank", "features", "times"])
 
     # only hashes are ranked; the texts of the sample are fetched afterwards
@@ -154,7 +154,7 @@ def fit(training: DataFrame, text_col: str = "text", label_col: str = "lang", pe
     # at most per_language rows for each language, as the model has a column for each
     chosen = (labelled.withColumn("key", key).join(F.broadcast(ranked), ["lang", "key"])
               .groupBy("lang", "rank").agg(F.first("text").alias("text")).select("lang", "text", "rank"))
-    sample = (chosen.mapInArrow(sampled, "lang string, rank int, features array<bigint>, times array<bigint>")
+    sample = (chosen.mapInArrow(sampled, "lang string, rank int, features array<smallint>, times array<int>")
               .toPandas().sort_values(["rank", "lang"], ignore_index=True))
     languages = sorted(sample["lang"].unique())
     model = LanguageModel(languages, idf, np.zeros((BUCKETS, len(languages))))
