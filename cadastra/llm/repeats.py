@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 SEGMENTS = 256
+_STEP = 1 << 18  # hashes handled at a time, to bound memory
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -33,10 +34,11 @@ class RepeatFilter:
 
     def contains(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each 64-bit hash may be held by more than one document."""
-        rows, places = _places(hashes, self.segments.shape[1] * 8)
         hit = np.ones(len(hashes), bool)
-        for place in places:
-            hit &= (self.segments[rows, place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
+        for at in range(0, len(hashes), _STEP):
+            rows, places = _places(hashes[at:at + _STEP], self.segments.shape[1] * 8)
+            for place in places:
+                hit[at:at + _STEP] &= (self.segments[rows, place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
         return hit
 
 
@@ -48,10 +50,11 @@ def _places(hashes: np.ndarray, segment_bits: int) -> tuple[np.ndarray, list[np.
 
 def _bitmaps(hashes: np.ndarray, segment_bits: int) -> np.ndarray:
     """Filter over all segments as packed bits."""
-    rows, places = _places(hashes, segment_bits)
-    flat = np.unique(np.concatenate([rows * segment_bits + p for p in places])) if len(hashes) else np.empty(0, np.int64)
     out = np.zeros(SEGMENTS * segment_bits // 8, np.uint8)
-    np.bitwise_or.at(out, flat >> 3, (128 >> (flat & 7)).astype(np.uint8))
+    for at in range(0, len(hashes), _STEP):
+        rows, places = _places(hashes[at:at + _STEP], segment_bits)
+        for place in places:
+            np.bitwise_or.at(out, rows * (segment_bits // 8) + (place >> 3), (128 >> (place & 7)).astype(np.uint8))
     return out.reshape(SEGMENTS, -1)
 
 

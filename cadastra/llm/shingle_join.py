@@ -68,7 +68,7 @@ def link_documents(docs: DataFrame, percent: int = 75, words: int = 5, filter_me
         repeat_filter(source.select("text"), batch_hashes, 100 * docs.count(), filter_megabytes))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
             sets = [shingles(t.as_py(), words) for t in batch.column(1)]
             ends = np.cumsum([0, *map(len, sets)])
             shared = np.concatenate([[0], np.cumsum(held_twice.value.contains(np.concatenate([np.empty(0, np.uint64), *sets])))])
