@@ -90,6 +90,13 @@ def gold_run_summary(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     return G.gold_run_summary(silver_sales(spark, base_dir, s), gold_market(spark, base_dir, s), s)
 
 
+def _plain_text(column: str):
+    """A number as text without an exponent, which Spark's cast gives from ten million up."""
+    value = F.col(column)
+    return F.when(F.abs(value) < 1e7, value.cast("string")).otherwise(
+        F.regexp_replace(value.cast("decimal(38,4)").cast("string"), r"(\.\d+?)0+$", "$1"))
+
+
 def raw_line_trace(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Raw lines (as text) of the sales rejected by the geographic coherence check."""
     from ..sources.tables import deed_lines
@@ -102,5 +109,5 @@ def raw_line_trace(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     text = lines.select("id_mutation", "source_file", "code_commune",
                         F.col("longitude").cast("string").alias("longitude"),
                         F.col("latitude").cast("string").alias("latitude"),
-                        F.col("valeur_fonciere").cast("string").alias("valeur_fonciere"))
+                        _plain_text("valeur_fonciere").alias("valeur_fonciere"))
     return text.join(rejected, "id_mutation")

@@ -34,7 +34,7 @@ def read_legacy_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 def clean_legacy(rows: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     price = comma_decimal("valeur_fonciere")
     surface = comma_decimal("surface_reelle_bati")
-    date = F.to_date(F.when(F.trim("date_mutation").rlike(r"^\d{2}/\d{2}/\d{4}$"), F.trim("date_mutation")),
+    date = F.try_to_date(F.when(F.trim("date_mutation").rlike(r"^\d{2}/\d{2}/\d{4}$"), F.trim("date_mutation")),
                      "dd/MM/yyyy")
     cp = F.trim(F.col("code_postal"))
     parts = [F.when(F.trim(F.col(c)) != "", F.trim(F.col(c))) for c in

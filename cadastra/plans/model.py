@@ -327,8 +327,8 @@ def quantile_band_model(spark, base_dir: str, s: Settings = DEFAULT) -> DataFram
 
 
 def batch_scoring(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
-    """Score the test sales with the refit model, calibrated band and class."""
-    r = score_rows(spark, base_dir, _test_rows(spark, base_dir, s), s)
+    """Score every sale of the feature table with the refit model, calibrated band and class."""
+    r = score_rows(spark, base_dir, feature_rows(spark, base_dir, s), s)
     return r.select("id_mutation", "prediction_prix_m2", "low", "high", "classe", "prix_estime")
 
 
@@ -371,7 +371,7 @@ def metrics(scored: DataFrame, pred: str = "prediction_prix_m2") -> list[Column]
         F.avg(F.abs(err)).alias("mae"),
         (100 * F.avg(rel)).alias("mape"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
-        (1 - F.sum(err * err) / (F.count(F.lit(1)) * F.var_pop(y))).alias("r2"),
+        (1 - F.try_divide(F.sum(err * err), F.count(F.lit(1)) * F.var_pop(y))).alias("r2"),
         F.avg(total_err).alias("mae_prix"),
         (100 * F.avg(total_err / (y * F.col("surface_bati")))).alias("mape_prix"),
         F.avg((rel <= 0.10).cast("double")).alias("within_10"),
@@ -479,7 +479,7 @@ def random_forest_baseline(spark, base_dir: str, s: Settings = DEFAULT) -> DataF
     train_ids = feature_rows(spark, base_dir, s).where(F.col("filtre_ok") & (F.col("split") == "train")).select(
         "id_mutation")
     tr = f.join(train_ids, "id_mutation", "left_semi")
-    te = f.where(F.col("split") == "test")
+    te = f.where(F.col("filtre_ok") & (F.col("split") == "test"))
     cats = ["code_type_local", "code_commune"]
     pipe = Pipeline(stages=[
         *[StringIndexer(inputCol=c, outputCol=f"{c}__i", handleInvalid="keep") for c in cats],

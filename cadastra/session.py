@@ -17,8 +17,6 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # top-N filters up to this N get a map-side partial limit (see operators.ranking)
-    "spark.sql.optimizer.windowGroupLimitThreshold": "5000",
 }
 
 

@@ -34,7 +34,7 @@ def _search(sales, subj):
                 w = w[((w.nb_pieces - subj.rooms_norm).abs() <= rtol) | w.nb_pieces.isna()]
             if len(w) == 0:
                 continue
-            w = w.assign(dist=(w.surface_bati - subj.area_m2).abs()).sort_values(["dist", "id_mutation"]).head(3000)
+            w = w.assign(dist=(w.surface_bati - subj.area_m2).abs())
             if len(w) >= 8:
                 return name, tol, w
             if first is None:

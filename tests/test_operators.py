@@ -66,3 +66,11 @@ def test_global_row_number_with_a_dominant_key(spark):
                  key=lambda r: r.row_id)
     assert [r.row_id for r in got] == list(range(1, 3001))
     assert [(r.k, r.id) for r in got] == sorted(rows)
+
+
+def test_global_row_number_over_many_files(spark, tmp_path):
+    """A million rows read from files: range borders are sampled, and must be drawn once."""
+    path = str(tmp_path / "rows")
+    spark.range(1_000_000).select(F.xxhash64("id").alias("k"), "id").write.parquet(path)
+    got = global_row_number(spark.read.parquet(path), ["k", "id"], partitions=16)
+    assert tuple(got.agg(F.min("row_id"), F.max("row_id"), F.count_distinct("row_id")).first()) == (1, 1_000_000, 1_000_000)
