@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _BEFORE_WORD = re.compile(r"(?= \S)")
 _WIDE_GAP = re.compile(r" \s|\s\Z")
-_REMEMBERED = 400_000
+_REMEMBERED = 150_000
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, ids binary"
 
