@@ -165,7 +165,8 @@ def _links_between_groups(grouped: DataFrame, percent: int) -> DataFrame:
     prefixes = (able.withColumn("bound", bound)
                 .select("class", "group", "bound", F.explode(F.slice("rare_first", F.lit(1), length.cast("int"))).alias("t"))
                 .select("class", "group", "bound", "t.token"))
-    union = matrix.join(spread.select("token"), "token").withColumnRenamed("group", "other")
+    # both ends of a link are able classes, so the unions need only those
+    union = able.select(F.col("group").alias("other"), F.explode("rare_first.token").alias("token")).distinct()
     opened = (prefixes.join(union, "token").where(F.col("group") != F.col("other"))
               .groupBy("class", "other").agg(F.count(F.lit(1)).alias("overlap"), F.first("bound").alias("bound"))
               .where("overlap >= bound").select("class", "other"))
