@@ -7,16 +7,18 @@ ever smaller sets of documents are searched:
 1. A pair of Bloom filters (see ``repeats``) tells which shingles more than one document may
    hold. A document with too few of them links with nothing and is done. Most end here.
 2. Documents with equal shingle sets form one class, searched once.
-3. Classes are partitioned into groups of similar ones: several min-hashes propose a leader
-   to each class, verified links are followed to components, and each component is a group.
-4. The token-group matrix lists the groups whose members hold each shingle. It bounds how
-   much a class can share with any member of another group: along the class's shingles,
-   rarest first, at least ``SHARED`` of a prefix must lie in the group's union. Only
-   groups that reach the bound are opened, and their members compared exactly.
-
-Thousands of near copies are one group, so their common shingles belong to one group only
-and cause no comparisons. Step 4 finds every link that step 3 missed between groups, so the
-components are those of all links.
+3. Each shingle knows the sizes of the classes that hold it. A class stays only if, for some
+   size, enough of its shingles are held by classes of that size.
+4. Classes are partitioned into groups of similar ones: several min-hashes propose a leader
+   to each class, the one whose shingles are the most common. Thousands of edited copies so
+   meet at their original. Verified links are followed to components; each is a group.
+5. The token-group matrix lists the groups that hold each shingle among the rarest of a
+   member. Two sets can only be similar if the rarest shingles of the larger one (a quarter
+   of them at a threshold of 75 %) meet those of the smaller one (a seventh). Only groups
+   where this is so are opened, and only the members concerned are compared exactly.
+
+Step 5 finds every link that step 4 missed between groups, so the components are those of
+all links.
 
 Edge cases: a NULL or blank text has an empty set and links with nothing; texts with fewer
 words than a shingle are one shingle; repeated rows are linked copies; an empty table gives
@@ -38,7 +40,7 @@ from cadastra.llm.repeats import repeat_filter
 from cadastra.session import materialize
 
 MIN_HASHES = 8
-SHARED = 4
+BAND = np.log(1.03)  # classes of one size band differ by 3 % at most
 _ODD = np.random.default_rng(11).integers(1, 1 << 63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -86,6 +88,8 @@ def link_documents(docs: DataFrame, percent: int = 75, words: int = 5, filter_me
     # copies hold their shingles together: ask again which ones more than one class may hold
     classes = materialize(_with_shared_shingles(materialize(classes, "classes"), percent, filter_megabytes), "able-classes")
 
+    classes = materialize(_with_similar_sizes(classes, percent), "comparable-classes")
+
     near = materialize(_leader_links(classes, percent), "links")
     groups = connected_components(near)
     grouped = materialize(classes.join(groups, F.col("class") == F.col("node"), "left")
@@ -114,9 +118,43 @@ def _with_shared_shingles(classes: DataFrame, percent: int, filter_megabytes: in
             sizes = batch.column(2).to_numpy()
             shared = np.concatenate([[0], np.cumsum(held_twice.value.contains(values(batch.column(1))))])
             ends = np.cumsum(sizes)
-            yield batch.filter(pa.array(100 * (shared[ends] - shared[ends - sizes]) >= percent * sizes))
+            bands = np.int64(1) << _band(np.maximum(sizes, 1)) % 64
+            yield batch.append_column("band", pa.array(bands)).filter(
+                pa.array(100 * (shared[ends] - shared[ends - sizes]) >= percent * sizes))
+
+    return classes.select("class", "tokens", "n").mapInArrow(able, "class bigint, tokens array<bigint>, n bigint, band bigint")
+
+
+def _band(sizes: np.ndarray) -> np.ndarray:
+    return np.floor(np.log(sizes) / BAND).astype(np.int64)
+
+
+def _with_similar_sizes(classes: DataFrame, percent: int) -> DataFrame:
+    """Classes that enough others of one size may match: ``tokens`` are the shared ones, rarest first.
+
+    ``common`` says how common the shingles of a class are on average.
+    """
+    tokens = classes.select("class", "n", "band", F.explode("tokens").alias("token"))
+    holders = (tokens.groupBy("token").agg(F.count(F.lit(1)).alias("held"), F.bit_or("band").alias("bands"))
+               .where("held > 1"))
+    shared = (tokens.select("class", "n", "token").join(holders, "token").groupBy("class")
+              .agg(F.first("n").alias("n"), F.sort_array(F.collect_list(F.struct("held", "token", "bands"))).alias("t"))
+              .where(100 * F.size("t") >= percent * F.col("n"))
+              .select("class", "n", F.col("t.token").alias("tokens"), F.col("t.held").alias("held"), F.col("t.bands").alias("bands")))
+
+    def comparable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stay, common = [], []
+            for n, held, bands in zip(batch.column(1).to_pylist(), batch.column(3), batch.column(4)):
+                common.append(float(np.log(held.values.to_numpy()).sum() / n))
+                held_by = np.arange(_band(percent * n / 100), _band(100 * n / percent) + 1)
+                least = np.maximum(np.exp(held_by * BAND), percent * n / 100)  # smallest size in the band
+                found = (bands.values.to_numpy()[:, None] >> held_by % 64 & 1).sum(axis=0)
+                stay.append(bool((found >= percent * (n + least) / (100 + percent) - 1e-6 * n).any()))
+            yield pa.record_batch([*batch.columns[:3], pa.array(common, pa.float64())],
+                                  names=["class", "n", "tokens", "common"]).filter(pa.array(stay, pa.bool_()))
 
-    return classes.select("class", "tokens", "n").mapInArrow(able, "class bigint, tokens array<bigint>, n bigint")
+    return shared.mapInArrow(comparable, "class bigint, n bigint, tokens array<bigint>, common double")
 
 
 def _similar(a: str, b: str, n_a: str, n_b: str, percent: int):
@@ -132,8 +170,9 @@ def _leader_links(classes: DataFrame, percent: int) -> DataFrame:
         return F.array_min(F.transform("tokens", lambda token: F.xxhash64(token.bitwiseXOR(F.lit(salt)))))
 
     keys = F.array(*[F.struct(F.lit(i).alias("i"), lowest(salt).alias("low")) for i, salt in enumerate(odd)])
-    buckets = classes.select("class", F.explode(keys).alias("k")).select("class", "k.i", "k.low")
-    leaders = buckets.groupBy("i", "low").agg(F.min("class").alias("leader"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    buckets = classes.select("class", "common", F.explode(keys).alias("k")).select("class", "common", "k.i", "k.low")
+    leaders = (buckets.groupBy("i", "low").agg(F.max(F.struct("common", "class")).alias("most"), F.count(F.lit(1)).alias("size"))
+               .where("size > 1").select("i", "low", F.col("most.class").alias("leader")))
     proposed = (buckets.join(leaders, ["i", "low"]).where(F.col("class") != F.col("leader"))
                 .select("class", "leader").distinct())
     return _verified(proposed, classes, percent)
@@ -150,25 +189,18 @@ def _verified(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 
 def _links_between_groups(grouped: DataFrame, percent: int) -> DataFrame:
     """Links between classes of different groups, found through the token-group matrix."""
-    tokens = grouped.select("class", "group", "n", F.explode("tokens").alias("token"))
-    matrix = tokens.select("token", "group").distinct()
-    spread = matrix.groupBy("token").agg(F.count(F.lit(1)).alias("n_groups")).where("n_groups > 1")
-    # shingles of one group only can't be shared with another: the rest must reach the threshold
-    shared = materialize(tokens.join(spread, "token"), "shared-shingles")
-    able = (shared.groupBy("class").agg(F.first("group").alias("group"), F.first("n").alias("n"),
-                                        F.sort_array(F.collect_list(F.struct("n_groups", "token"))).alias("rare_first"))
-            .where(100 * F.size("rare_first") >= percent * F.col("n")))
-    # of n shingles, ceil(percent·n/100) are in the other set; all but that many, and SHARED more, must hold SHARED of them
-    needed = F.ceil(F.lit(percent) * F.col("n") / 100)
-    bound = F.least(F.lit(SHARED), needed)
-    length = F.col("n") - needed + bound - (F.col("n") - F.size("rare_first"))
-    prefixes = (able.withColumn("bound", bound)
-                .select("class", "group", "bound", F.explode(F.slice("rare_first", F.lit(1), length.cast("int"))).alias("t"))
-                .select("class", "group", "bound", "t.token"))
-    # both ends of a link are able classes, so the unions need only those
-    union = able.select(F.col("group").alias("other"), F.explode("rare_first.token").alias("token")).distinct()
-    opened = (prefixes.join(union, "token").where(F.col("group") != F.col("other"))
-              .groupBy("class", "other").agg(F.count(F.lit(1)).alias("overlap"), F.first("bound").alias("bound"))
-              .where("overlap >= bound").select("class", "other"))
-    members = able.select(F.col("class").alias("member"), F.col("group").alias("other"))
-    return _verified(opened.join(members, "other").select("class", "member"), grouped, percent)
+    def rarest(needed):
+        """The rarest shingles, one of which must be common to both sets if ``needed`` are."""
+        length = F.greatest(F.size("tokens") - F.ceil(needed) + 1, F.lit(0)).cast("int")
+        return F.explode(F.slice("tokens", F.lit(1), length)).alias("token")
+
+    # a set shares percent/100 of itself with a smaller one, and 2·percent/(100 + percent) with a larger one
+    larger = grouped.select("class", "group", "n", rarest(percent * F.col("n") / 100))
+    smaller = materialize(grouped.select(F.col("class").alias("member"), F.col("group").alias("other"), F.col("n").alias("n_member"),
+                                         rarest(2 * percent * F.col("n") / (100 + percent))), "rarest-shingles")
+    matrix = smaller.select("token", "other").distinct()
+    opened = larger.join(matrix, "token").where(F.col("group") != F.col("other"))
+    pairs = (opened.join(smaller, ["token", "other"])
+             .where((F.col("n_member") <= F.col("n")) & (100 * F.col("n_member") >= percent * F.col("n")))
+             .select("class", "member").distinct())
+    return _verified(pairs, grouped, percent)
