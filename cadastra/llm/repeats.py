@@ -26,8 +26,9 @@ _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E377
 class RepeatFilter:
     """The merged second filter; ``bits`` per segment is a power of two."""
 
-    def __init__(self, segments: np.ndarray):
+    def __init__(self, segments: np.ndarray, probes: int = 3):
         self.segments = segments  # SEGMENTS x bytes
+        self.probes = probes
 
     def __contains__(self, value: int) -> bool:
         return bool(self.contains(np.array([value], np.uint64))[0])
@@ -36,35 +37,36 @@ class RepeatFilter:
         """Whether each 64-bit hash may be held by more than one document."""
         hit = np.ones(len(hashes), bool)
         for at in range(0, len(hashes), _STEP):
-            rows, places = _places(hashes[at:at + _STEP], self.segments.shape[1] * 8)
+            rows, places = _places(hashes[at:at + _STEP], self.segments.shape[1] * 8, self.probes)
             for place in places:
                 hit[at:at + _STEP] &= (self.segments[rows, place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
         return hit
 
 
-def _places(hashes: np.ndarray, segment_bits: int) -> tuple[np.ndarray, list[np.ndarray]]:
+def _places(hashes: np.ndarray, segment_bits: int, probes: int) -> tuple[np.ndarray, list[np.ndarray]]:
     shift = np.uint64(64 - (segment_bits.bit_length() - 1))
     rows = (hashes >> np.uint64(56)).astype(np.int64)
-    return rows, [(hashes * m >> shift).astype(np.int64) for m in _MULTIPLIERS]
+    return rows, [(hashes * m >> shift).astype(np.int64) for m in _MULTIPLIERS[:probes]]
 
 
-def _bitmaps(hashes: np.ndarray, segment_bits: int) -> np.ndarray:
+def _bitmaps(hashes: np.ndarray, segment_bits: int, probes: int) -> np.ndarray:
     """Filter over all segments as packed bits."""
     out = np.zeros(SEGMENTS * segment_bits // 8, np.uint8)
     for at in range(0, len(hashes), _STEP):
-        rows, places = _places(hashes[at:at + _STEP], segment_bits)
+        rows, places = _places(hashes[at:at + _STEP], segment_bits, probes)
         for place in places:
             np.bitwise_or.at(out, rows * (segment_bits // 8) + (place >> 3), (128 >> (place & 7)).astype(np.uint8))
     return out.reshape(SEGMENTS, -1)
 
 
 def repeat_filter(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], expected: int,
-                  max_megabytes: int = 128) -> RepeatFilter:
+                  max_megabytes: int = 128, probes: int = 3) -> RepeatFilter:
     """Build the filter over ``rows``; ``hashes_of`` gives a batch's hashes, one per document holding it.
 
     Its size follows ``expected`` hashes at 16 bits each and never exceeds ``max_megabytes``,
     which bounds what is sent to every executor. Past that size more hashes are suspected,
-    never fewer.
+    never fewer. Each hash sets ``probes`` bits, up to three: one makes the filter cheaper to
+    build and merge, and suits callers that can bear a few suspicions too many.
     """
     wanted = min(max(16 * expected, 1 << 20), max_megabytes << 23)
     segment_bits = 1 << max(12, (wanted // SEGMENTS - 1).bit_length())
@@ -76,7 +78,7 @@ def repeat_filter(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndar
         if not found:
             return
         distinct, times = np.unique(np.concatenate(found), return_counts=True)
-        once, again = _bitmaps(distinct, segment_bits), _bitmaps(distinct[times > 1], segment_bits)
+        once, again = (_bitmaps(x, segment_bits, probes) for x in (distinct, distinct[times > 1]))
         for at in range(0, SEGMENTS, 16):
             yield pa.record_batch([pa.array(range(at, at + 16), pa.int32()),
                                    pa.array([zlib.compress(x.tobytes(), 1) for x in once[at:at + 16]], pa.binary()),
@@ -103,4 +105,4 @@ def repeat_filter(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndar
     segments = np.zeros((SEGMENTS, segment_bits // 8), np.uint8)
     for row in merged.collect():  # SEGMENTS rows, max_megabytes in all
         segments[row.segment] = np.frombuffer(zlib.decompress(row.again), np.uint8)
-    return RepeatFilter(segments)
+    return RepeatFilter(segments, probes)

@@ -31,6 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,19 +68,18 @@ def link_documents(docs: DataFrame, percent: int = 75, words: int = 5, filter_me
         return np.concatenate([np.empty(0, np.uint64), *[shingles(t.as_py(), words) for t in batch.column(0)]])
 
     held_twice = spark.sparkContext.broadcast(
-        repeat_filter(source.select("text"), batch_hashes, 100 * docs.count(), filter_megabytes))
+        repeat_filter(source.select("text"), batch_hashes, 100 * docs.count(), filter_megabytes, probes=1))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
             sets = [shingles(t.as_py(), words) for t in batch.column(1)]
-            ends = np.cumsum([0, *map(len, sets)])
-            shared = np.concatenate([[0], np.cumsum(held_twice.value.contains(np.concatenate([np.empty(0, np.uint64), *sets])))])
-            may_link = [len(s) > 0 and 100 * (shared[b] - shared[a]) >= percent * len(s)
-                        for s, a, b in zip(sets, ends, ends[1:])]
+            ends = np.cumsum([len(s) for s in sets])
+            held = np.split(held_twice.value.contains(np.concatenate(sets)), ends[:-1])
+            able = [len(s) > 0 and 100 * h.sum() >= percent * len(s) for s, h in zip(sets, held)]
             yield pa.record_batch([
                 batch.column(0), pa.array(map(len, sets), pa.int64()),
-                pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if m else None for s, m in zip(sets, may_link)], pa.int64()),
-                pa.array([s.view(np.int64) if m else None for s, m in zip(sets, may_link)], pa.list_(pa.int64()))],
+                pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63) if a else None for s, a in zip(sets, able)], pa.int64()),
+                pa.array([s[h].view(np.int64) if a else None for s, h, a in zip(sets, held, able)], pa.list_(pa.int64()))],
                 names=["doc_id", "n_shingles", "class", "tokens"])
 
     described = materialize(source.mapInArrow(describe, "doc_id bigint, n_shingles bigint, class bigint, tokens array<bigint>"), "shingles")
@@ -106,21 +106,23 @@ def link_documents(docs: DataFrame, percent: int = 75, words: int = 5, filter_me
 
 
 def _with_shared_shingles(classes: DataFrame, percent: int, filter_megabytes: int) -> DataFrame:
-    """Classes that may share ``percent`` of their shingles with others."""
+    """Classes that may share ``percent`` of their shingles with others, with only those shingles."""
     def values(column: pa.Array) -> np.ndarray:
         return column.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
 
     held_twice = classes.sparkSession.sparkContext.broadcast(repeat_filter(
-        classes.select("tokens"), lambda batch: values(batch.column(0)), 500 * classes.count(), filter_megabytes))
+        classes.select("tokens"), lambda batch: values(batch.column(0)), 500 * classes.count(), filter_megabytes, probes=1))
 
     def able(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            held = held_twice.value.contains(values(batch.column(1)))
+            ends = np.cumsum(pc.list_value_length(batch.column(1)).to_numpy(zero_copy_only=False)).astype(np.int64)
+            sums = np.concatenate([[0], np.cumsum(held)])[np.concatenate([[0], ends])].astype(np.int32)
+            tokens = pa.ListArray.from_arrays(pa.array(sums), batch.column(1).flatten().filter(pa.array(held)))
             sizes = batch.column(2).to_numpy()
-            shared = np.concatenate([[0], np.cumsum(held_twice.value.contains(values(batch.column(1))))])
-            ends = np.cumsum(sizes)
-            bands = np.int64(1) << _band(np.maximum(sizes, 1)) % 64
-            yield batch.append_column("band", pa.array(bands)).filter(
-                pa.array(100 * (shared[ends] - shared[ends - sizes]) >= percent * sizes))
+            yield pa.record_batch(
+                [batch.column(0), tokens, batch.column(2), pa.array(np.int64(1) << _band(sizes) % 64)],
+                names=["class", "tokens", "n", "band"]).filter(pa.array(100 * np.diff(sums) >= percent * sizes))
 
     return classes.select("class", "tokens", "n").mapInArrow(able, "class bigint, tokens array<bigint>, n bigint, band bigint")
 
