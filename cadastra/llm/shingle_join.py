@@ -190,19 +190,33 @@ def _verified(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 
 
 def _links_between_groups(grouped: DataFrame, percent: int) -> DataFrame:
-    """Links between classes of different groups, found through the token-group matrix."""
+    """Links between classes of different groups, found through the token-group matrix.
+
+    Similar sets of n and m shingles share percent·(n + m)/(100 + percent). The rarest shingle
+    they share therefore has that many left, itself included, in the lists of both.
+    """
     def rarest(needed):
-        """The rarest shingles, one of which must be common to both sets if ``needed`` are."""
+        """The rarest shingles, one of which is shared if ``needed`` are, with how many are left from there on."""
         length = F.greatest(F.size("tokens") - F.ceil(needed) + 1, F.lit(0)).cast("int")
-        return F.explode(F.slice("tokens", F.lit(1), length)).alias("token")
+        return F.posexplode(F.slice("tokens", F.lit(1), length)).alias("at", "token")
+
+    def enough(n: str, m: str, left: str, left_m: str):
+        return percent * (F.col(n) + F.col(m)) <= (100 + percent) * F.least(left, left_m)
 
     # a set shares percent/100 of itself with a smaller one, and 2·percent/(100 + percent) with a larger one
-    larger = grouped.select("class", "group", "n", rarest(percent * F.col("n") / 100))
-    smaller = materialize(grouped.select(F.col("class").alias("member"), F.col("group").alias("other"), F.col("n").alias("n_member"),
-                                         rarest(2 * percent * F.col("n") / (100 + percent))), "rarest-shingles")
-    matrix = smaller.select("token", "other").distinct()
-    opened = larger.join(matrix, "token").where(F.col("group") != F.col("other"))
+    held = F.size("tokens").alias("held")
+    larger = (grouped.select("class", "group", "n", held, rarest(percent * F.col("n") / 100))
+              .select("class", "group", "n", "token", (F.col("held") - F.col("at")).alias("left")))
+    smaller = materialize(
+        grouped.select("class", "group", "n", held, rarest(2 * percent * F.col("n") / (100 + percent)))
+        .select(F.col("class").alias("member"), F.col("group").alias("other"), F.col("n").alias("n_member"), "token",
+                (F.col("held") - F.col("at")).alias("left_member")), "rarest-shingles")
+    matrix = smaller.groupBy("token", "other").agg(F.min("n_member").alias("smallest"), F.max("left_member").alias("most_left"))
+    opened = (larger.join(matrix, "token")
+              .where((F.col("group") != F.col("other")) & enough("n", "smallest", "left", "most_left"))
+              .select("class", "n", "left", "token", "other"))
     pairs = (opened.join(smaller, ["token", "other"])
-             .where((F.col("n_member") <= F.col("n")) & (100 * F.col("n_member") >= percent * F.col("n")))
+             .where((F.col("n_member") <= F.col("n")) & (100 * F.col("n_member") >= percent * F.col("n"))
+                    & enough("n", "n_member", "left", "left_member"))
              .select("class", "member").distinct())
     return _verified(pairs, grouped, percent)
