@@ -3,18 +3,21 @@
 A byte goes when a string of ``LENGTH`` bytes that covers it also starts in a document with a
 smaller id. Matching is exact and works on whole texts, in steps that each narrow the work:
 
-1. Every window of ``LENGTH`` bytes is represented by the smallest hash among its short
+1. Texts are cut into chunks at places that their content chooses. A chunk reaches over the
+   start of the next, so each window lies whole in one chunk. A chunk that an earlier
+   document holds too goes at once, and only its first copy is searched further.
+2. Every window of ``LENGTH`` bytes is represented by the smallest hash among its short
    substrings, its anchor. Equal windows have equal anchors, so a window whose anchor only
    one document holds (see ``repeats``) has no match. Most text ends here.
-2. Neighbouring windows with one anchor form a strip. Equal strips are counted once, with
+3. Neighbouring windows with one anchor form a strip. Equal strips are counted once, with
    the smallest id that holds them, so any number of copies is one strip.
-3. Strips with one anchor go to one task. It builds a run-length index over them: the
+4. Strips with one anchor go to one task. It builds a run-length index over them: the
    Burrows-Wheeler transform of the strips, stored as runs. Within a run the step to the
    preceding byte is one addition, so only run starts are kept, and repetitive strips have
    few runs. All strips stream backwards through the index together. Suffixes that share
    ``LENGTH`` bytes lie next to each other, and the smallest id of each such stretch is
    the owner of that window.
-4. A document drops the windows whose owner has a smaller id.
+5. A document drops the windows whose owner has a smaller id.
 
 An anchor with more than ``CROWD`` different strips, such as a common phrase in varied
 surroundings, is split: its windows become strips of their own, dealt by their content.
@@ -32,6 +35,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +45,7 @@ from cadastra.session import materialize
 LENGTH = 50
 ANCHOR = 32
 CROWD = 4096
+CHUNK = 12  # strips in a chunk, on average
 _WINDOWS = 19  # most windows in a strip
 _LAST = (1 << 63) - 1
 _BASE = 0x9E3779B97F4A7C15
@@ -78,6 +83,16 @@ def _strips(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return anchors[first], first, count
 
 
+def _chunks(text: bytes) -> tuple[np.ndarray, list[bytes]]:
+    """First windows of the chunks, closed by the number of windows, and a 128-bit hash of each chunk."""
+    anchors = _anchors(text)
+    if not len(anchors):
+        return np.zeros(1, np.int64), []
+    changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
+    bounds = np.concatenate([[0], changes[anchors[changes] % np.uint64(CHUNK) == 0], [len(anchors)]])
+    return bounds, [xxhash.xxh3_128_digest(text[a:b + LENGTH - 1]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+
+
 def window_owners(strips: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
     """For each strip, the smallest id of any strip holding each of its windows."""
     sizes = np.array([len(s) for s in strips])
@@ -137,33 +152,39 @@ def drop_repeated_passages(docs: DataFrame, filter_megabytes: int = 64, id_col:
                            text_col: str = "text") -> DataFrame:
     """``docs`` with the bytes kept of each text (binary), ``n_bytes``, ``n_removed`` and the removed ``spans``."""
     spark = docs.sparkSession
+    def text_of(column):
+        return F.coalesce(column, F.lit("")).cast("binary")
+
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)).alias("id"),
-                       F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    rows = rows.withColumn("mark", F.xxhash64("text"))
+                       F.xxhash64(text_of(F.col(text_col))).alias("mark"))
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)).alias("id"), text_of(F.col(text_col)).alias("text"))
+    texts = texts.withColumn("mark", F.xxhash64("text")).select("id", "mark", "text")
+    copied = materialize(_copied_chunks(texts), "copied-chunks")
+    rest = materialize(_without_copies(texts, copied), "first-copies")
 
     def batch_hashes(batch: pa.RecordBatch) -> np.ndarray:
         return np.concatenate([np.empty(0, np.uint64), *[np.unique(_strips(t.as_py())[0]) for t in batch.column(0)]])
 
     shared = spark.sparkContext.broadcast(
-        repeat_filter(rows.select("text"), batch_hashes, 200 * docs.count(), filter_megabytes))
+        repeat_filter(rest.select("text"), batch_hashes, 200 * docs.count(), filter_megabytes))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, marks = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            ids, marks, offsets = (batch.column(i).to_numpy() for i in (0, 1, 3))
             for at in range(0, len(ids), 256):
                 owner, starts, keys, strips = [], [], [], []
                 for i, text in enumerate(batch.column(2)[at:at + 256].to_pylist(), at):
                     anchors, first, count = _strips(text)
                     hit = np.flatnonzero(shared.value.contains(anchors))
                     owner.append(np.full(len(hit), i))
-                    starts.append(first[hit]), keys.append(anchors[hit])
+                    starts.append(offsets[i] + first[hit]), keys.append(anchors[hit])
                     strips += [text[a:a + n + LENGTH - 1] for a, n in zip(first[hit].tolist(), count[hit].tolist())]
                 owner = np.concatenate(owner)
                 yield pa.record_batch([pa.array(ids[owner]), pa.array(marks[owner]), pa.array(np.concatenate(starts).astype(np.int32)),
                                        pa.array(np.concatenate(keys).view(np.int64)), pa.array(strips, pa.binary())],
                                       names=["id", "mark", "start", "anchor", "strip"])
 
-    strips = materialize(rows.select("id", "mark", "text").mapInArrow(
+    strips = materialize(rest.mapInArrow(
         cut, "id bigint, mark bigint, start int, anchor bigint, strip binary"), "strips")
     distinct = strips.groupBy("anchor", "strip").agg(F.min("id").alias("id"), F.max("id").alias("last"))
     distinct = materialize(distinct, "distinct-strips")
@@ -219,7 +240,9 @@ def drop_repeated_passages(docs: DataFrame, filter_megabytes: int = 64, id_col:
             F.transform("owners", lambda o: F.when(o["owner"] < F.col("id"), F.struct(
                 (F.col("start") + o["at"]).alias("a"), (F.col("start") + o["at"] + o["n"] + LENGTH - 1).alias("b")))),
             lambda o: o.isNotNull()).alias("gone")).where(F.size("gone") > 0)
-    gone = earlier.groupBy("drop_id", "drop_mark").agg(F.flatten(F.collect_list("gone")).alias("gone"))
+    whole = copied.select(F.col("id").alias("drop_id"), F.col("mark").alias("drop_mark"), F.transform(
+        "chunks", lambda c: F.struct(c["a"].alias("a"), (c["b"] + LENGTH - 1).alias("b"))).alias("gone"))
+    gone = earlier.union(whole).groupBy("drop_id", "drop_mark").agg(F.flatten(F.collect_list("gone")).alias("gone"))
 
     @F.pandas_udf("text binary, n_bytes long, n_removed long, spans array<struct<start:int, end:int>>")
     def without(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
@@ -237,7 +260,46 @@ def drop_repeated_passages(docs: DataFrame, filter_megabytes: int = 64, id_col:
         return pd.DataFrame(out, columns=["text", "n_bytes", "n_removed", "spans"])
 
     kept = (rows.join(gone, (F.col("id") == F.col("drop_id")) & (F.col("mark") == F.col("drop_mark")), "left")
-            .select("row", without("text", "gone").alias("kept")))
+            .select("row", without(text_of(F.col(f"row.`{text_col}`")), "gone").alias("kept")))
     added = ("n_bytes", "n_removed", "spans")
     return kept.select(*[F.col("kept.text").alias(c) if c == text_col else F.col(f"row.`{c}`")
                          for c in docs.columns if c not in added], *[f"kept.{c}" for c in added])
+
+
+def _copied_chunks(texts: DataFrame) -> DataFrame:
+    """``id, mark, chunks(a, b)``: the windows of each text that lie in chunks of an earlier document."""
+    def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
+            found = [_chunks(t.as_py()) for t in batch.column(2)]
+            of = np.repeat(np.arange(len(found)), [len(hashes) for _, hashes in found])
+            yield pa.record_batch([
+                pa.array(batch.column(0).to_numpy()[of]), pa.array(batch.column(1).to_numpy()[of]),
+                pa.array(np.concatenate([b[:-1] for b, _ in found]).astype(np.int32)),
+                pa.array(np.concatenate([b[1:] for b, _ in found]).astype(np.int32)),
+                pa.array([h for _, hashes in found for h in hashes], pa.binary())], names=["id", "mark", "a", "b", "chunk"])
+
+    chunks = texts.mapInArrow(chunk, "id bigint, mark bigint, a int, b int, chunk binary")
+    first = (chunks.groupBy("chunk").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+             .select("chunk", "first"))
+    return (chunks.join(first, "chunk").where("first < id").groupBy("id", "mark")
+            .agg(F.array_sort(F.collect_set(F.struct("a", "b"))).alias("chunks")))
+
+
+def _without_copies(texts: DataFrame, copied: DataFrame) -> DataFrame:
+    """``id, mark, text, start``: the stretches of each text between its copied chunks."""
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
+            of, parts, starts = [], [], []
+            for i, (text, chunks) in enumerate(zip(batch.column(2), batch.column(3).to_pylist())):
+                text = text.as_py()
+                ends = [0, *[x for c in chunks or [] for x in (c["a"], c["b"])], len(text) - LENGTH + 1]
+                for a, b in zip(ends[::2], ends[1::2]):
+                    if a < b:
+                        of.append(i), starts.append(a), parts.append(text[a:b + LENGTH - 1])
+            rows = np.array(of, np.int64)
+            yield pa.record_batch([pa.array(batch.column(0).to_numpy()[rows]), pa.array(batch.column(1).to_numpy()[rows]),
+                                   pa.array(parts, pa.binary()), pa.array(starts, pa.int32())],
+                                  names=["id", "mark", "text", "start"])
+
+    return (texts.join(copied, ["id", "mark"], "left").select("id", "mark", "text", "chunks")
+            .mapInArrow(stretches, "id bigint, mark bigint, text binary, start int"))

@@ -49,14 +49,13 @@ def _places(hashes: np.ndarray, segment_bits: int, probes: int) -> tuple[np.ndar
     return rows, [(hashes * m >> shift).astype(np.int64) for m in _MULTIPLIERS[:probes]]
 
 
-def _bitmaps(hashes: np.ndarray, segment_bits: int, probes: int) -> np.ndarray:
-    """Filter over all segments as packed bits."""
-    out = np.zeros(SEGMENTS * segment_bits // 8, np.uint8)
+def _mark(segments: np.ndarray, hashes: np.ndarray, probes: int) -> None:
+    """Set the bits of ``hashes`` in a filter."""
+    width = segments.shape[1]
     for at in range(0, len(hashes), _STEP):
-        rows, places = _places(hashes[at:at + _STEP], segment_bits, probes)
+        rows, places = _places(hashes[at:at + _STEP], width * 8, probes)
         for place in places:
-            np.bitwise_or.at(out, rows * (segment_bits // 8) + (place >> 3), (128 >> (place & 7)).astype(np.uint8))
-    return out.reshape(SEGMENTS, -1)
+            np.bitwise_or.at(segments.reshape(-1), rows * width + (place >> 3), (128 >> (place & 7)).astype(np.uint8))
 
 
 def repeat_filter(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndarray], expected: int,
@@ -74,11 +73,15 @@ def repeat_filter(rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], np.ndar
         segment_bits //= 2
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [hashes_of(batch) for batch in batches]
-        if not found:
+        once, again = (np.zeros((SEGMENTS, segment_bits // 8), np.uint8) for _ in range(2))
+        seen, filled = RepeatFilter(once, probes), False
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, whole.num_rows, 500)):
+            distinct, times = np.unique(hashes_of(batch), return_counts=True)
+            _mark(again, distinct[(times > 1) | seen.contains(distinct)], probes)
+            _mark(once, distinct, probes)
+            filled = True
+        if not filled:
             return
-        distinct, times = np.unique(np.concatenate(found), return_counts=True)
-        once, again = (_bitmaps(x, segment_bits, probes) for x in (distinct, distinct[times > 1]))
         for at in range(0, SEGMENTS, 16):
             yield pa.record_batch([pa.array(range(at, at + 16), pa.int32()),
                                    pa.array([zlib.compress(x.tobytes(), 1) for x in once[at:at + 16]], pa.binary()),
