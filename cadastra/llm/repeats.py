@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 
 SEGMENTS = 256
 _STEP = 1 << 18  # hashes handled at a time, to bound memory
+_SPREAD = np.uint64(0xD6E8FEB86659FD93)
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -45,7 +46,7 @@ class RepeatFilter:
 
 def _places(hashes: np.ndarray, segment_bits: int, probes: int) -> tuple[np.ndarray, list[np.ndarray]]:
     shift = np.uint64(64 - (segment_bits.bit_length() - 1))
-    rows = (hashes >> np.uint64(56)).astype(np.int64)
+    rows = (hashes * _SPREAD >> np.uint64(56)).astype(np.int64)  # callers may pass mostly small values, such as minima
     return rows, [(hashes * m >> shift).astype(np.int64) for m in _MULTIPLIERS[:probes]]
 
 
