@@ -188,20 +188,16 @@ def drop_repeated_passages(docs: DataFrame, filter_megabytes: int = 64, id_col:
         cut, "id bigint, mark bigint, start int, anchor bigint, strip binary"), "strips")
     distinct = strips.groupBy("anchor", "strip").agg(F.min("id").alias("id"), F.max("id").alias("last"))
     distinct = materialize(distinct, "distinct-strips")
-    per_anchor = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("low"), F.max("last").alias("high"))
-    # an anchor held by one document was suspected wrongly
-    real = per_anchor.where("low < high").select("anchor", (F.col("n") > CROWD).alias("crowded"))
-
-    def windows(table: DataFrame, *columns: str) -> DataFrame:
-        """Strips of crowded anchors as single windows, each under its own hash."""
-        places = F.sequence(F.lit(0), F.octet_length("strip") - LENGTH)
-        single = (table.where("crowded").withColumn("at", F.explode(places))
-                  .withColumn("strip", F.expr(f"substring(strip, at + 1, {LENGTH})")).withColumn("anchor", F.xxhash64("strip")))
-        if "start" in columns:
-            single = single.withColumn("start", F.col("start") + F.col("at"))
-        return table.where("not crowded").select(*columns).union(single.select(*columns))
-
-    indexed = windows(distinct.join(real, "anchor"), "anchor", "strip", "id").groupBy("anchor", "strip").agg(F.min("id").alias("id"))
+    crowded = materialize(distinct.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor"), "crowded-anchors")
+
+    def windows(table: DataFrame) -> DataFrame:
+        """Strips of crowded anchors as single windows, each under its own hash; ``at`` is its place in the strip."""
+        return (table.join(crowded, "anchor", "left_semi")
+                .withColumn("at", F.explode(F.sequence(F.lit(0), F.octet_length("strip") - LENGTH)))
+                .withColumn("strip", F.expr(f"substring(strip, at + 1, {LENGTH})")).withColumn("anchor", F.xxhash64("strip")))
+
+    indexed = distinct.join(crowded, "anchor", "left_anti").select("anchor", "strip", "id", "last").union(
+        windows(distinct).groupBy("anchor", "strip").agg(F.min("id").alias("id"), F.max("last").alias("last")))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,12 +207,14 @@ def drop_repeated_passages(docs: DataFrame, filter_megabytes: int = 64, id_col:
 
         def flush() -> pa.RecordBatch:
             found = window_owners([h[1] for h in held], np.array([h[2] for h in held], np.int64))
+            # where no document is later than the owners, nothing goes
+            late = [i for i, owners in enumerate(found) if owners.min() < held[i][3]]
             runs = []
-            for owners in found:
+            for owners in (found[i] for i in late):
                 first = np.concatenate([[0], np.flatnonzero(owners[1:] != owners[:-1]) + 1])
                 runs.append([{"at": int(a), "n": int(n), "owner": int(o)}
                              for a, n, o in zip(first, np.diff(np.append(first, len(owners))), owners[first])])
-            return pa.record_batch([pa.array([h[0] for h in held], pa.int64()), pa.array([h[1] for h in held], pa.binary()),
+            return pa.record_batch([pa.array([held[i][0] for i in late], pa.int64()), pa.array([held[i][1] for i in late], pa.binary()),
                                     pa.array(runs, pa.list_(pa.struct([("at", pa.int32()), ("n", pa.int32()), ("owner", pa.int64())])))],
                                    names=["anchor", "strip", "owners"])
 
@@ -233,8 +231,9 @@ def drop_repeated_passages(docs: DataFrame, filter_megabytes: int = 64, id_col:
     owners = (indexed.repartition(parts, "anchor").sortWithinPartitions("anchor")
               .mapInArrow(own, "anchor bigint, strip binary, owners array<struct<at:int, n:int, owner:bigint>>")
               .select("anchor", F.xxhash64("strip").alias("strip_hash"), "owners"))
-    places = windows(strips.join(real, "anchor"), "id", "mark", "start", "anchor", "strip").select(
-        "id", "mark", "start", "anchor", F.xxhash64("strip").alias("strip_hash"))
+    key = ("id", "mark", "start", "anchor", F.xxhash64("strip").alias("strip_hash"))
+    places = strips.join(crowded, "anchor", "left_anti").select(*key).union(
+        windows(strips).withColumn("start", F.col("start") + F.col("at")).select(*key))
     earlier = places.join(owners, ["anchor", "strip_hash"]).select(
         F.col("id").alias("drop_id"), F.col("mark").alias("drop_mark"), F.filter(
             F.transform("owners", lambda o: F.when(o["owner"] < F.col("id"), F.struct(
