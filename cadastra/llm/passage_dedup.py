@@ -201,7 +201,7 @@ def drop_repeated_passages(docs: DataFrame, filter_megabytes: int = 64, id_col:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Index whole anchors, a few megabytes of strips at a time."""
+        """Index whole anchors, about 256 KB of strips at a time: an index takes a hundred times its text."""
         held: list[tuple] = []
         size = 0
 
@@ -220,7 +220,7 @@ def drop_repeated_passages(docs: DataFrame, filter_megabytes: int = 64, id_col:
 
         for batch in batches:
             for row in zip(*[c.to_pylist() for c in batch.columns]):
-                if size > 1 << 20 and row[0] != held[-1][0]:
+                if size > 1 << 18 and row[0] != held[-1][0]:
                     yield flush()
                     held, size = [], 0
                 held.append(row)
