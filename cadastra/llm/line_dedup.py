@@ -34,10 +34,11 @@ def line_keys(text: bytes) -> list[bytes]:
 
 
 def drop_shared_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = False, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
+                      text_col: str = "text", keep_repeats: bool = False) -> DataFrame:
     """``docs`` with shared lines removed from the text, and ``n_lines`` before, ``n_dropped``.
 
-    ``keep_first`` spares the first occurrence of each shared line by id and line number.
+    ``keep_first`` spares the first occurrence of each shared line by id and line number; with
+    ``keep_repeats`` it spares the line's further occurrences in that document too.
     """
     spark = docs.sparkSession
     # rows are told apart by id and text, so repeated ids do no harm
@@ -77,7 +78,8 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = Fa
     # written first: adaptive execution can then split a very common line's partition in the join
     doomed = found.join(materialize(confirmed, "shared-lines"), "key")
     if keep_first:
-        doomed = doomed.where(~F.struct("id", "mark", "line").eqNullSafe(F.col("origin")))
+        spared = ["id", "mark"] if keep_repeats else ["id", "mark", "line"]
+        doomed = doomed.where(~F.struct(*spared).eqNullSafe(F.struct(*[F.col(f"origin.{c}") for c in spared])))
     drops = doomed.groupBy(F.col("id").alias("drop_id"), F.col("mark").alias("drop_mark")).agg(
         F.collect_set("line").alias("lines"))
 
