@@ -277,6 +277,23 @@ def latest_market(gold: DataFrame, s: Settings = DEFAULT) -> DataFrame:
         "code_departement")
 
 
+def market_by_month(gold: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """``latest_market`` as it stood in each month with sales of the commune and type."""
+    def as_of(zone: str, value: Column) -> DataFrame:
+        w = Window.partitionBy(zone, "code_type_local").orderBy("mois_index")  # one row per month
+        return gold.groupBy(zone, "code_type_local", "mois_index").agg(
+            F.min("code_departement").alias("dep"), F.max_by(value, F.when(value.isNotNull(), F.col("id_mutation"))).alias("v")
+        ).withColumn("v", F.last("v", ignorenulls=True).over(w))
+
+    median = F.col("prix_m2_median_commune_12m")
+    c = as_of("code_commune", F.when(median.isNotNull(), F.struct(median.alias("m"), F.col("nb_ventes_commune_12m").alias("n"))))
+    d = as_of("code_departement", F.col("prix_m2_median_dept_12m")).select(
+        F.col("code_departement").alias("dep"), "code_type_local", "mois_index", F.col("v").alias("dept"))
+    use_c = F.coalesce(F.col("v.n") >= s.min_commune_sales_reference, F.lit(False))
+    return c.join(d, ["dep", "code_type_local", "mois_index"], "left").select(
+        "code_commune", "code_type_local", "mois_index", F.when(use_c, F.col("v.m")).otherwise(F.col("dept")).alias("prix_reference"))
+
+
 LATEST_COLUMNS = ["code_commune", "code_type_local", "commune_mois_index", "prix_m2_median_commune_12m",
                   "nb_ventes_commune_12m", "prix_m2_median_dept_12m", "prix_reference", "source"]
 

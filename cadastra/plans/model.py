@@ -542,20 +542,23 @@ def enforce_gate(gate: DataFrame) -> None:
 
 
 def feature_consistency_gap(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
-    """Offline reference price (gold) against its request-time recomputation, per sale.
+    """Offline reference price (gold) against its request-time recomputation, over all sales.
 
-    The request path reads the latest market row of the sale's commune and type; the
-    comparison runs on the sales of the latest month, where both should agree.
+    The request path reads the latest market row of the sale's commune and type as it stood
+    in the month of the sale.
     """
-    from . import market as M
     from .inputs import gold_market
 
-    g = gold_market(spark, base_dir, s)
-    last = g.agg(F.max("mois_index")).first()[0]
-    offline = g.where(F.col("mois_index") == last).select("id_mutation", "code_commune", "code_type_local",
-                                                          F.col("prix_m2_reference_12m").alias("offline"))
-    online = M.latest_market(g, s).select("code_commune", "code_type_local", F.col("prix_reference").alias("online"))
-    j = offline.join(online, ["code_commune", "code_type_local"]).where(F.col("offline") != 0)
+    return reference_gap(gold_market(spark, base_dir, s), s)
+
+
+def reference_gap(g: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    from . import market as M
+
+    online = M.market_by_month(g, s).withColumnRenamed("prix_reference", "online")
+    offline = g.select("id_mutation", "code_commune", "code_type_local", "mois_index",
+                       F.col("prix_m2_reference_12m").alias("offline"))
+    j = offline.join(online, ["code_commune", "code_type_local", "mois_index"]).where(F.col("offline") != 0)
     j = j.withColumn("_gap", F.abs(F.col("online") - F.col("offline")) / F.col("offline"))
     m = exact_quantiles(j, [], "_gap", {"m": 0.5}).first()  # one number
     return j.agg(F.lit("prix_m2_reference_12m").alias("quantity"), F.count(F.lit(1)).alias("n"),

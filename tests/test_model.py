@@ -7,6 +7,7 @@ import tempfile
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from cadastra.plans import market
 from cadastra.plans import model as M
 
 
@@ -40,3 +41,17 @@ def test_training_artefacts_and_band_laws(spark, sf001):
         if len(mine) >= 6:
             inside = sum(r.bas - c <= math.log(r.prix_m2) <= r.haut + c for r in mine) / len(mine)
             assert inside >= 0.85 - 1e-9
+
+
+def test_reference_gap_covers_every_month(spark):
+    # invented sales, made up for the test: month, commune, commune median and count, département median, reference
+    rows = [("a", 1, "c1", None, None, 90.0, 100.0), ("b", 2, "c1", 200.0, 5, 95.0, 200.0), ("c", 3, "c1", None, None, 99.0, 100.0),
+            ("d", 3, "c2", 300.0, 4, 99.0, 99.0), ("e", 4, "c2", 310.0, 9, None, 0.0)]
+    gold = spark.createDataFrame([(*r, "92", "1") for r in rows], "id_mutation string, mois_index int, code_commune string, "
+                                 "prix_m2_median_commune_12m double, nb_ventes_commune_12m long, prix_m2_median_dept_12m double, "
+                                 "prix_m2_reference_12m double, code_departement string, code_type_local string")
+    months = {m: market.latest_market(gold.where(F.col("mois_index") <= m)).collect() for m in (1, 2, 3, 4)}
+    online = {(r.code_commune, m): r.prix_reference for m, found in months.items() for r in found}
+    gaps = sorted(abs(online[r[2], r[1]] - r[6]) / r[6] for r in rows if r[6])
+    got = M.reference_gap(gold).first()
+    assert (got.n, got.median_gap, got.share_under_5pct, got.max_gap) == (4, sum(gaps[1:3]) / 2, 0.5, gaps[-1])
