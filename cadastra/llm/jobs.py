@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.llm import (language_id, line_dedup, packing, passage_dedup, quality_rules, shingle_join, simhash,
-                          source_mixing, suffix_tree_lm)
+from cadastra.llm import (language_id, line_dedup, main_text, packing, passage_dedup, quality_rules, shingle_join, simhash,
+                          source_mixing, suffix_tree_lm, token_alignment)
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,3 +72,15 @@ def repeated_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
     kept = passage_dedup.drop_repeated_passages(documents(spark, base_dir))
     return kept.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
                        F.sha2("text", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article of every stored web page."""
+    pages = spark.read.parquet(f"{base_dir}/pages.parquet")
+    return main_text.extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def tokenizer_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where a byte-level and a sentencepiece vocabulary cut every document at the same bytes."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_documents(documents(spark, base_dir), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
