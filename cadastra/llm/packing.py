@@ -14,90 +14,40 @@ packed once each; an empty table gives an empty result; other columns are ignore
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-# Where the byte-level vocabulary's pre-tokeniser separates a text.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_BEFORE_WORD = re.compile(r"(?= \S)")
-_WIDE_GAP = re.compile(r" \s|\s\Z")
-_REMEMBERED = 150_000
+from cadastra.llm.byte_bpe import byte_bpe
+from cadastra.session import limit_batches
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, ids binary"
 
 
-class WordIds:
-    """Token ids of texts, as little-endian 32-bit integers.
-
-    Byte-pair merges never cross a word, and most words are seen again and again, so ids are
-    looked up per word; only new words reach the tokenizer. At most ``_REMEMBERED`` words and
-    as many stretches between blanks are kept.
-    """
-
-    def __init__(self, vocabulary: str):
-        self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.words: dict[str, bytes] = {}
-        self.spans: dict[str, bytes] = {}
-
-    def _word(self, word: str) -> bytes:
-        ids = self.words.get(word)
-        if ids is None:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-            if len(self.words) < _REMEMBERED and len(word) < 100:
-                self.words[word] = ids
-        return ids
-
-    def _span(self, span: str) -> bytes:
-        ids = b"".join(map(self._word, WORDS.findall(span)))
-        if len(self.spans) < _REMEMBERED and len(span) < 100:
-            self.spans[span] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text. A blank before a word always begins a new word, so the text
-        may be taken apart there."""
-        if _WIDE_GAP.search(text):
-            spans = _BEFORE_WORD.split(text)
-        else:
-            first, *rest = text.split(" ")
-            spans = [first, *[" " + s for s in rest]]
-        known = self.spans
-        return b"".join([known.get(s) or self._span(s) for s in spans])
-
-
-@lru_cache(maxsize=1)
-def _word_ids(vocabulary: str) -> WordIds:
-    return WordIds(vocabulary)
-
-
 def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, closing_id: int = 1,
                id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True) -> DataFrame:
     """One row per piece: where it starts in its document, its length, checksum and ids.
 
+    Special tokens written out in a text get their own ids, as the vocabulary's file asks for.
+
     ``with_ids=False`` leaves ``ids`` NULL where only the layout is wanted, which keeps the
     shuffle to a few bytes per piece.
     """
-    closing = np.array([closing_id], "<u4").tobytes()
+    limit_batches(docs.sparkSession)
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                         ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _word_ids(vocabulary)
+        encoder = byte_bpe(vocabulary)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py() or "") + closing
+                ids = np.array([*encoder.encode(text.as_py() or "", special=True), closing_id], "<u4").tobytes()
                 total = len(ids) // 4
                 for start in range(0, total, capacity):
                     piece = ids[4 * start:4 * (start + capacity)]
