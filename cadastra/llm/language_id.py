@@ -15,19 +15,21 @@ scored each; an empty table gives an empty result; other columns pass through.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadastra.session import limit_batches
+
 BUCKETS = 1 << 15
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _CHUNK = 1 << 18
 
 
@@ -120,6 +122,7 @@ def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
 
 def fit(training: DataFrame, text_col: str = "text", label_col: str = "lang", per_language: int = 1000) -> LanguageModel:
     """Learn from labelled rows: document frequencies from all, weights from the bounded sample."""
+    limit_batches(training.sparkSession)
     labelled = (training.select(F.col(text_col).alias("text"), F.col(label_col).alias("lang"))
                 .where(F.col("text").isNotNull() & F.col("lang").isNotNull()))
 
@@ -176,6 +179,7 @@ def fit(training: DataFrame, text_col: str = "text", label_col: str = "lang", pe
 
 def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and its calibrated probability ``score``, replacing columns of those names."""
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # BUCKETS x languages numbers
 
     @F.pandas_udf("lang_pred string, score double")

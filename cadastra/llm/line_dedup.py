@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.llm.repeats import repeat_filter
-from cadastra.session import materialize
+from cadastra.session import limit_batches, materialize
 
 BLANKS = b" \t\n\x0b\x0c\r"
 
@@ -41,6 +41,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, keep_first: bool = Fa
     ``keep_repeats`` it spares the line's further occurrences in that document too.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     # rows are told apart by id and text, so repeated ids do no harm
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"))

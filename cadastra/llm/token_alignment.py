@@ -153,7 +153,7 @@ def align_documents(docs: DataFrame, path_a: str, path_b: str, id_col: str = "do
     groups, links, overlapping pairs, how many links are their B id's most frequent one in the
     corpus (ties included), the corpus counts of its links summed, and the digest of its groups.
     """
-    limit_batches(docs.sparkSession)
+    limit_batches(docs.sparkSession, megabytes=2)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
