@@ -64,7 +64,8 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Suffix-tree and unigram scores of every document; a seventh of them, chosen by id, teaches neither."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     docs = documents(spark, base_dir)
-    return suffix_tree_lm.score_documents(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+    scores = suffix_tree_lm.score_documents(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
 def repeated_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """Linking of tool calls in chats to their results, checked and written as canonical JSON.
 
-Calls and results meet in one hash join on the call's identifier. A call may build on an
+Calls and results meet in one hash join on the conversation's and the call's identifiers. A call may build on an
 earlier one; its ``depth`` counts the calls it rests on, so sorting a chat by depth puts every
 call after those it needs. Depths are found by pointer doubling: each pass looks twice as far
 up the chains, and a chain of a thousand calls takes ten passes. Arguments are checked
 against the tool's declared parameters. Everything is a DataFrame expression or a join; no
 chat is gathered in one task, however many calls it holds.
 
-Canonical JSON has sorted keys, no blanks and one spelling for each number, so equal records
-are equal strings.
+Canonical JSON has sorted keys and no blanks. Fractions lose their trailing zeros; a number with an
+exponent is written as a fraction, so 1e2 becomes 100.0 while 100 stays an integer.
 
 Edge cases: calls repeated under one id count once, and so do results (the smallest output
 stays); a call without an id is kept but links with nothing; ``arguments`` that are no JSON
@@ -33,19 +33,19 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     """One row per call: ``conv_id, call_id, depth, name, has_result, problems, record``.
 
     ``calls(conv_id, call_id, name, arguments, after)``: ``after`` is the id of the call it
-    builds on, or NULL. ``results(call_id, output)``. ``schemas(name, parameter, type,
+    builds on, or NULL. ``results(conv_id, call_id, output)``. ``schemas(name, parameter, type,
     required)``: one row per parameter, NULL for a tool without any; types as in ``TYPES``.
     """
     nameless = F.when(F.col("call_id").isNull(), F.xxhash64("name", "arguments", "after"))
     calls = (calls.groupBy("conv_id", "call_id", nameless.alias("nameless"))
              .agg(F.min(F.struct("name", "arguments", "after")).alias("c"))
              .select("conv_id", "call_id", "c.name", "c.arguments", "c.after"))
-    outputs = results.where("call_id is not null").groupBy("call_id").agg(
+    outputs = results.where("call_id is not null").groupBy("conv_id", "call_id").agg(
         F.min("output").alias("output"), F.lit(True).alias("has_result"))
     depths = _depths(calls)
     declared = schemas.groupBy("name").agg(F.sort_array(F.collect_set(F.when(
         F.col("parameter").isNotNull(), F.struct("parameter", "type", "required")))).alias("parameters"))
-    linked = (calls.join(outputs, "call_id", "left").join(depths, ["conv_id", "call_id"], "left")
+    linked = (calls.join(outputs, ["conv_id", "call_id"], "left").join(depths, ["conv_id", "call_id"], "left")
               .join(declared, "name", "left")
               .withColumn("has_result", F.coalesce("has_result", F.lit(False)))
               .withColumn("depth", F.when(F.coalesce("circular", F.lit(False)), None).otherwise(F.coalesce("depth", F.lit(0))))

@@ -9,11 +9,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cadastra.llm import (language_id, line_dedup, packing, passage_dedup, quality_rules, shingle_join, simhash,
                           source_mixing, suffix_tree_lm)
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, slot string"
+MARKED = "one text<|endoftext|>and another <|endoftext|>"  # holds a special token of the vocabulary
 PASSAGE = "the quick brown fox jumps over the lazy dog while seven wizards mix fifty jugs of ink "
 
 
@@ -207,11 +209,11 @@ def test_packing_round_trip(docs):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    docs = docs.unionByName(docs.limit(1).withColumn("text", F.lit(MARKED)))
     packed = packing.pack(packing.cut_pieces(docs, path, capacity=256), 2, capacity=256)
     rows = packed.collect()
     want = Counter()
-    for _, text in _known():
+    for text in [*(t for _, t in _known()), MARKED]:
         ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids + [1], "<u4")
         want.update(zlib.crc32(ids[i:i + 256].tobytes()) for i in range(0, len(ids), 256))
     assert Counter(r.ids_crc32 for r in rows) == want

@@ -14,7 +14,8 @@ def test_links_orders_and_checks(spark):
         (1, "a", "search", '{"query": "x", "limit": 3}', None),
         (1, "b", "search", '{"z": 1, "query": 1.50}', "a"), (1, "b", "search", '{"z": 1, "query": 1.50}', "a"),
         (1, "c", "other", "[1]", "d"), (1, "d", "search", None, "c"), (None, None, "search", "{}", "gone"), *chain], CALLS)
-    results = spark.createDataFrame([("a", "second"), ("a", "first"), (None, "lost")], "call_id string, output string")
+    results = spark.createDataFrame([(1, "a", "second"), (1, "a", "first"), (1, None, "lost"), (3, "a", "other chat")],
+                                    "conv_id long, call_id string, output string")
     schemas = spark.createDataFrame([("search", "query", "string", True), ("search", "limit", "integer", False)], SCHEMAS)
     got = {r.call_id: r for r in link_tool_calls(calls, results, schemas).collect()}
     assert len(got) == 14
@@ -26,7 +27,14 @@ def test_links_orders_and_checks(spark):
     assert [got[f"n{i}"].depth for i in range(9)] == list(range(9))
 
 
+def test_conversations_may_use_the_same_ids(spark):
+    calls = spark.createDataFrame([(c, "a", "search", "{}", None) for c in (1, 2, 3)], CALLS)
+    results = spark.createDataFrame([(1, "a", "one"), (2, "a", "two")], "conv_id long, call_id string, output string")
+    got = {r.conv_id: json.loads(r.record).get("result") for r in link_tool_calls(calls, results, spark.createDataFrame([], SCHEMAS)).collect()}
+    assert got == {1: "one", 2: "two", 3: None}
+
+
 def test_empty_tables(spark):
-    empty = link_tool_calls(spark.createDataFrame([], CALLS), spark.createDataFrame([], "call_id string, output string"),
+    empty = link_tool_calls(spark.createDataFrame([], CALLS), spark.createDataFrame([], "conv_id long, call_id string, output string"),
                             spark.createDataFrame([], SCHEMAS))
     assert empty.count() == 0
