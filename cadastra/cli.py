@@ -5,7 +5,8 @@
 Steps: silver (ZSTD Parquet, multi-dwelling side table, loss journal, neutralised-room
 count), gold (partitioned by year, JSON run summary), quality gate (report, violations,
 failure exit code), market exports (monthly trend partitioned by type and segment,
-district report CSV, sample CSV), price model (saved pipeline and summary).
+district report CSV, sample CSV), price model (saved pipeline and summary) and its release gate. A failed gate
+gives exit status 1; what was written before it stays.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import json
 import sys
 
 from .plans import explore, gold_build, market, model, quality, silver
+from .plans.model import ModelGateFailed
 from .plans.quality import QualityGateFailed
 from .session import build_session
 from .settings import DEFAULT
@@ -32,6 +34,7 @@ def run_pipeline(spark, tables: str, out: str, train: bool = True) -> dict:
     explore.write_sales_sample(spark, tables, f"{out}/sales_sample")
     if train:
         report["model"] = model.run_training(spark, tables, f"{out}/model")
+        model.enforce_gate(model.regression_gate(spark, tables))
     return report
 
 
@@ -47,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master)
     try:
         print(json.dumps(run_pipeline(spark, args.tables, args.out, train=not args.no_model), default=str))
-    except QualityGateFailed as e:
+    except (QualityGateFailed, ModelGateFailed) as e:
         print(str(e), file=sys.stderr)
         return 1
     return 0

@@ -19,6 +19,14 @@ def round_half_up(c, digits: int = 2) -> Column:
     return F.round(col_(c).cast("decimal(38,9)"), digits).cast("double")
 
 
+def plain_text(c) -> Column:
+    """A number as text without an exponent, which Spark's cast gives below 0.001 and from ten million up."""
+    value = col_(c)
+    size = F.abs(value)
+    return F.when((size == 0) | ((size >= 0.001) & (size < 1e7)), value.cast("string")).otherwise(
+        F.regexp_replace(value.cast("decimal(38,12)").cast("string"), r"(\.\d+?)0+$", "$1"))
+
+
 def safe_div(num, den) -> Column:
     """num / den, NULL when den is 0 or NULL (never raises under ANSI mode)."""
     return F.try_divide(col_(num), F.nullif(col_(den), F.lit(0)))

@@ -119,6 +119,12 @@ def commune_search_key(c) -> Column:
     return F.regexp_replace(s, r"^st ", "saint ")
 
 
+def place_key(c) -> Column:
+    """Commune key that also reads city districts alike: 'Paris 15', 'Paris 15e' and 'Paris 15e Arrondissement'."""
+    return F.regexp_replace(commune_search_key(c),
+                            r"^(paris|lyon|marseille) 0*(\d{1,2}) ?(er|e|eme|nd|nde)?( arrondissement)?$", "$1 $2")
+
+
 def last_postal_code(c) -> Column:
     """Last five-digit block of a free text, NULL when there is none."""
     arr = F.regexp_extract_all(col_(c), F.lit(r"(?<!\d)(\d{5})(?!\d)"), 1)

@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.numeric import plain_text
 from ..settings import DEFAULT, Settings
+from ..sources.tables import table_or_empty
 from . import certificates as C
 from . import gold as G
 from . import register as R
 from . import tracts as T
-from .inputs import _memo, gold_market, silver_sales, table
+from .inputs import _memo, gold_market, silver_sales
 
 GOLD_COLUMNS = [
     # keys and time
@@ -59,12 +61,13 @@ def assemble_gold(market: DataFrame, certs: DataFrame, shapes: DataFrame, income
 
 
 def gold_full(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
-    """The whole gold table (materialised once per application and input folder)."""
+    """The whole gold table (materialised once per application and input folder).
+
+    Only ``deed_lines`` must exist; the columns of an absent source are NULL.
+    """
     def build():
-        return assemble_gold(gold_market(spark, base_dir, s), table(spark, base_dir, "energy_certs"),
-                             table(spark, base_dir, "tract_shapes"), table(spark, base_dir, "tract_income"),
-                             table(spark, base_dir, "tract_housing"), table(spark, base_dir, "bldg_links"),
-                             table(spark, base_dir, "bldg_groups"), s)
+        sources = ["energy_certs", "tract_shapes", "tract_income", "tract_housing", "bldg_links", "bldg_groups"]
+        return assemble_gold(gold_market(spark, base_dir, s), *[table_or_empty(spark, base_dir, name) for name in sources], s)
 
     return _memo(spark, "gold_full", base_dir, s, build)
 
@@ -78,7 +81,8 @@ def write_gold(spark, base_dir: str, out_dir: str, s: Settings = DEFAULT) -> dic
     """Write gold partitioned by year (ZSTD) and its run summary as JSON."""
     out = out_dir.rstrip("/")
     g = gold_full(spark, base_dir, s)
-    (g.repartition("annee").write.mode("overwrite").option("compression", "zstd")
+    # a year's rows are spread over several tasks by their sale
+    (g.repartition("annee", F.pmod(F.xxhash64("id_mutation"), F.lit(8))).write.mode("overwrite").option("compression", "zstd")
      .partitionBy("annee").parquet(f"{out}/gold"))
     summary = G.gold_run_summary(silver_sales(spark, base_dir, s), gold_market(spark, base_dir, s), s)
     summary.coalesce(1).write.mode("overwrite").json(f"{out}/gold_run_summary")
@@ -90,13 +94,6 @@ def gold_run_summary(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     return G.gold_run_summary(silver_sales(spark, base_dir, s), gold_market(spark, base_dir, s), s)
 
 
-def _plain_text(column: str):
-    """A number as text without an exponent, which Spark's cast gives from ten million up."""
-    value = F.col(column)
-    return F.when(F.abs(value) < 1e7, value.cast("string")).otherwise(
-        F.regexp_replace(value.cast("decimal(38,4)").cast("string"), r"(\.\d+?)0+$", "$1"))
-
-
 def raw_line_trace(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Raw lines (as text) of the sales rejected by the geographic coherence check."""
     from ..sources.tables import deed_lines
@@ -107,7 +104,5 @@ def raw_line_trace(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     rejected = st.located.join(st.coherent.select("id_mutation"), "id_mutation", "left_anti").select(
         "id_mutation", F.when(~S.in_bounds(s), "hors_bornes").otherwise("hors_departement").alias("rejet"))
     text = lines.select("id_mutation", "source_file", "code_commune",
-                        F.col("longitude").cast("string").alias("longitude"),
-                        F.col("latitude").cast("string").alias("latitude"),
-                        _plain_text("valeur_fonciere").alias("valeur_fonciere"))
+                        *[plain_text(c).alias(c) for c in ("longitude", "latitude", "valeur_fonciere")])
     return text.join(rejected, "id_mutation")

@@ -143,6 +143,27 @@ def sector_ranking_with_rent(spark, base_dir: str, s: Settings = DEFAULT, min_n:
                     F.row_number().over(w).cast("int").alias("rank"))
 
 
+def sector_equivalent_rent(spark, base_dir: str, s: Settings = DEFAULT, years: int = 10, rise: float = 0.02) -> DataFrame:
+    """Monthly rent of a home bought at each sector's median price, its gross yield and the rents of ``years`` years."""
+    g = gold_market(spark, base_dir, s)
+    year, keys = last_year(g), ["code_commune", "code_type_local"]
+    sec = sector_table(g, s, year)
+    old = g.where(~F.col("est_vefa"))
+    recent = exact_quantiles(old.where(F.col("annee") == year), keys, "valeur_fonciere", {"_recent": 0.5})
+    whole = exact_quantiles(old, keys, "valeur_fonciere", {"_whole": 0.5})
+    rent = rent_reference(table(spark, base_dir, "rent_refs"), s).select(
+        F.col("insee_c").alias("code_commune"), F.col("type_bien").alias("_type"), "loyer_m2", "bas_m2", "haut_m2")
+    j = (sec.join(whole, keys, "left").join(recent, keys, "left").withColumn("_type", type_label(F.col("code_type_local")))
+         .join(rent, ["code_commune", "_type"], "left")
+         .withColumn("prix_median", F.when(F.col("periode") == "derniere_annee", F.col("_recent")).otherwise(F.col("_whole")))
+         .withColumn("surface_equivalente", F.col("prix_median") / F.col("median")))
+    surface, monthly = F.col("surface_equivalente"), F.col("surface_equivalente") * F.col("loyer_m2")
+    return j.select(*keys, "nom_secteur", "median", "prix_median", "surface_equivalente", monthly.alias("loyer_mensuel"),
+                    (surface * F.col("bas_m2")).alias("loyer_bas"), (surface * F.col("haut_m2")).alias("loyer_haut"),
+                    (12 * monthly / F.col("prix_median")).alias("rendement_brut"),
+                    (12 * monthly * sum((1 + rise) ** y for y in range(years))).alias("loyers_cumules"))
+
+
 def rebase_sales_to_latest_year(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Bring past sale prices of each sector to its latest yearly median and summarise."""
     g = gold_market(spark, base_dir, s)

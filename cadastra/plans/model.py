@@ -3,8 +3,8 @@
 * Features are Column expressions over gold; the split is chronological (train <
   validation = 3 months < test = last 3 months).
 * The model is a gradient-boosted tree regression of ln(price per m²) (MLlib), trained
-  on train with early stopping on validation; the retained number of trees is then
-  refit on train + validation.
+  on train with early stopping on validation; with the retained number of trees it is
+  refit on train + validation, to judge it on the test sales, and on all rows, for use.
 * MLlib has no quantile trees: the raw 7.5 %/92.5 % band comes from out-of-sample
   residual quantiles per dwelling type, and per-class conformal corrections calibrate
   it to 85 % coverage.
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import math
+from functools import cached_property
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -88,23 +89,13 @@ def with_split(df: DataFrame, last_month: int, months: int = 3) -> DataFrame:
                          .when(F.col("mois_index") >= first_val, "validation").otherwise("train"))
 
 
-def holdout_split(df: DataFrame, frac: float = 0.15, seed: int = 42) -> DataFrame:
-    """Random hold-out of ``frac`` of the newest year ('test'), the rest 'train'.
-
-    The draw hashes the sale id with the seed, so it does not depend on partitioning.
-    """
-    newest = df.agg(F.max("annee")).first()[0]
-    draw = F.pmod(seeded_hash("id_mutation", seed), F.lit(10_000)) < int(frac * 10_000)
-    return df.withColumn("split", F.when((F.col("annee") == newest) & draw, "test").otherwise("train"))
-
-
 def feature_rows(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """All gold rows with derived features, split and the model-side filter flag."""
     from .inputs import _memo
 
     def build():
         g = derived_features(gold_full(spark, base_dir, s), s)
-        last = g.where(F.col("filtre_ok")).agg(F.max("mois_index")).first()[0]
+        last = g.agg(F.max("mois_index")).first()[0]
         return with_split(g, last)
 
     return _memo(spark, "model_features", base_dir, s, build)
@@ -119,11 +110,23 @@ def model_feature_table(spark, base_dir: str, s: Settings = DEFAULT) -> DataFram
     return feature_rows(spark, base_dir, s).where(F.col("filtre_ok")).select(*FEATURE_TABLE_COLUMNS)
 
 
-def filter_report(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
-    """Share of gold rows removed by the model-side filter."""
-    f = feature_rows(spark, base_dir, s)
-    return f.agg(F.count(F.lit(1)).alias("n_gold"), F.count_if("filtre_ok").alias("n_kept")).withColumn(
-        "part_retiree", 1 - F.col("n_kept") / F.col("n_gold"))
+def removed_shares(gold: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """Gold sales per split and département, and how many the model-side filter removes for each reason."""
+    last = gold.agg(F.max("mois_index")).first()[0]
+    low, high = s.model_ratio_bounds
+    ratio = F.when(F.col("prix_m2_reference_12m") > 0, F.col("prix_m2") / F.col("prix_m2_reference_12m"))
+    a = with_split(gold, last).groupBy("split", "code_departement").agg(
+        F.count(F.lit(1)).alias("n_ventes"), F.count_if(ratio.isNull()).alias("n_sans_reference"),
+        F.count_if(ratio < low).alias("n_trop_bas"), F.count_if(ratio > high).alias("n_trop_haut"))
+    removed = F.col("n_sans_reference") + F.col("n_trop_bas") + F.col("n_trop_haut")
+    return a.withColumn("part_retiree", removed / F.col("n_ventes"))
+
+
+def filter_share_report(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """Share of gold sales that the model-side ratio filter removes, per split and département, by reason."""
+    from .inputs import gold_market
+
+    return removed_shares(gold_market(spark, base_dir, s), s)
 
 
 # --------------------------------------------------------------- training
@@ -153,38 +156,46 @@ def _prep(df: DataFrame) -> DataFrame:
 
 
 class FittedModel:
-    """Early-stopped model (train only), refit model and the retained number of trees."""
+    """Early-stopped model (train only), the one refit without the test sales and the retained number of trees.
+
+    ``full`` is refit on all rows when it is first asked for.
+    """
+
+    def __init__(self, early: PipelineModel, final: PipelineModel, n_trees: int, all_rows: DataFrame):
+        self.early, self.final, self.n_trees, self._all_rows = early, final, n_trees, all_rows
 
-    def __init__(self, early: PipelineModel, final: PipelineModel, n_trees: int):
-        self.early, self.final, self.n_trees = early, final, n_trees
+    @cached_property
+    def full(self) -> PipelineModel:
+        return _pipeline(**dict(GBT_PARAMS, maxIter=max(1, self.n_trees))).fit(self._all_rows)
 
     def categories(self) -> dict:
-        return {c: list(m.labels) for c, m in zip(CATEGORICAL_FEATURES, self.final.stages[:len(CATEGORICAL_FEATURES)])}
+        return {c: list(m.labels) for c, m in zip(CATEGORICAL_FEATURES, self.full.stages[:len(CATEGORICAL_FEATURES)])}
 
     def top_features(self, k: int = 8) -> list[tuple[str, float]]:
         names = NUMERIC_FEATURES + [f"{c}" for c in BOOLEAN_FEATURES] + CATEGORICAL_FEATURES
-        imp = self.final.stages[-1].featureImportances.toArray()
+        imp = self.full.stages[-1].featureImportances.toArray()
         return sorted(zip(names, map(float, imp)), key=lambda t: -t[1])[:k]
 
     def info(self) -> dict:
         return {"n_trees": self.n_trees, "categories": self.categories(), "top_features": self.top_features()}
 
     def save(self, spark, out_dir: str) -> None:
-        """Save the refit pipeline (with its category lists) and a JSON summary."""
+        """Save the pipeline fitted on all rows (with its category lists) and a JSON summary."""
         out = out_dir.rstrip("/")
-        self.final.write().overwrite().save(f"{out}/model")
+        self.full.write().overwrite().save(f"{out}/model")
         text = json.dumps(self.info(), ensure_ascii=False)
         spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(f"{out}/model_info")
 
 
 def train(features: DataFrame) -> FittedModel:
-    rows = _prep(features.where(F.col("filtre_ok") & (F.col("split") != "test")))
+    every = _prep(features.where("filtre_ok"))
+    rows = every.where(F.col("split") != "test")
     early = _pipeline(validationIndicatorCol="is_val", **GBT_PARAMS).fit(
         rows.withColumn("is_val", F.col("split") == "validation"))
     n_trees = early.stages[-1].getNumTrees
     params = dict(GBT_PARAMS, maxIter=max(1, n_trees))
     final = _pipeline(**params).fit(rows)
-    return FittedModel(early, final, n_trees)
+    return FittedModel(early, final, n_trees, every)
 
 
 _MODELS: dict[tuple, FittedModel] = {}
@@ -221,10 +232,13 @@ def price_model_training(spark, base_dir: str, s: Settings = DEFAULT) -> DataFra
 # --------------------------------------------------------------- bands and classes
 
 def _validation_scored(spark, base_dir, s):
-    """Validation rows scored out of sample (by the model fitted on train only)."""
+    """Validation rows scored out of sample (by the model fitted on train only), once per application."""
+    from .inputs import _memo
+
     f = feature_rows(spark, base_dir, s)
     m = fitted_model(spark, base_dir, s)
-    return predict(m.early, f.where(F.col("filtre_ok") & (F.col("split") == "validation")))
+    return _memo(spark, "validation_scored", base_dir, s,
+                 lambda: predict(m.early, f.where(F.col("filtre_ok") & (F.col("split") == "validation"))))
 
 
 def residual_quantiles(val_scored: DataFrame) -> DataFrame:
@@ -286,10 +300,13 @@ def band_tables(spark, base_dir: str, s: Settings = DEFAULT) -> Bands:
 
 
 def score_rows(spark, base_dir: str, rows: DataFrame, s: Settings = DEFAULT, model: str = "final") -> DataFrame:
-    """Scored rows with calibrated band, reliability class and estimated price."""
+    """Scored rows with calibrated band, reliability class and estimated price.
+
+    ``model`` is 'early', 'final' or 'full', as in ``FittedModel``.
+    """
     m = fitted_model(spark, base_dir, s)
     b = band_tables(spark, base_dir, s)
-    scored = raw_band(predict(m.final if model == "final" else m.early, rows), b.resid)
+    scored = raw_band(predict(getattr(m, model), rows), b.resid)
     j = (scored.join(b.classes.select("code_commune", "classe"), "code_commune", "left")
          .fillna({"classe": "donnees_insuffisantes"})
          .join(F.broadcast(b.corrections.select("classe", "correction")), "classe", "left"))  # one row per class
@@ -316,14 +333,16 @@ def conformal_band_calibration(spark, base_dir: str, s: Settings = DEFAULT) -> D
     return band_tables(spark, base_dir, s).corrections
 
 
+def unseen_predictions(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """Validation and test sales, each scored by a model that did not learn from them."""
+    f = feature_rows(spark, base_dir, s).where("filtre_ok")
+    m = fitted_model(spark, base_dir, s)
+    return predict(m.early, f.where(F.col("split") == "validation")).unionByName(predict(m.final, f.where(F.col("split") == "test")))
+
+
 def quantile_band_model(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Raw 7.5 %/92.5 % band (log price per m²) of every validation and test sale."""
-    f = feature_rows(spark, base_dir, s).where(F.col("filtre_ok") & F.col("split").isin("validation", "test"))
-    m = fitted_model(spark, base_dir, s)
-    b = band_tables(spark, base_dir, s)
-    val = raw_band(predict(m.early, f.where(F.col("split") == "validation")), b.resid)
-    test = raw_band(predict(m.final, f.where(F.col("split") == "test")), b.resid)
-    return val.unionByName(test).select("id_mutation", "bas", "haut")
+    return raw_band(unseen_predictions(spark, base_dir, s), band_tables(spark, base_dir, s).resid).select("id_mutation", "bas", "haut")
 
 
 def batch_scoring(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
@@ -535,10 +554,15 @@ def regression_gate(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     return regression_gate_table(scored, cases)
 
 
+class ModelGateFailed(RuntimeError):
+    pass
+
+
 def enforce_gate(gate: DataFrame) -> None:
+    """Raise ``ModelGateFailed`` when any criterion of ``gate`` failed."""
     failed = [r["criterion"] for r in gate.where(~F.col("passed")).collect()]
     if failed:
-        raise RuntimeError("model release gate failed: " + ", ".join(failed))
+        raise ModelGateFailed("model release gate failed: " + ", ".join(failed))
 
 
 def feature_consistency_gap(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:

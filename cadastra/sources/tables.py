@@ -7,6 +7,10 @@ failing the job.
 
 from __future__ import annotations
 
+import zlib
+
+import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,6 +61,21 @@ BLDG_GROUP_COLUMNS = [
     "quartier_prioritaire",
 ]
 
+# Types of the sources that gold can do without.
+OPTIONAL_SOURCES: dict[str, str] = {
+    "energy_certs": "numero_dpe string, etiquette_dpe string, etiquette_ges string, surface_habitable_logement double, "
+                    "date_etablissement_dpe string, type_batiment string, annee_construction int, "
+                    "deperditions_enveloppe double, type_generateur_chauffage_principal string, adresse_ban string, "
+                    "code_postal_ban string, nom_commune_ban string",
+    "tract_shapes": "code_iris string, nom_iris string, ring array<struct<x:double,y:double>>",
+    "tract_income": "iris string, disp_med21 string",
+    "tract_housing": "iris string, p21_log string, p21_appart string, p21_rp string, p21_rp_prop string",
+    "bldg_links": "batiment_groupe_id string, parcelle_id string",
+    "bldg_groups": "batiment_groupe_id string, nb_niveau string, annee_construction string, nb_log string, "
+                   "mat_mur_txt string, max_hauteur string, distance_batiment_historique_plus_proche string, "
+                   "nb_log_rpls string, quartier_prioritaire boolean",
+}
+
 # Expected columns of each source, used by the schema-drift report.
 EXPECTED_COLUMNS: dict[str, list[str]] = {
     "deed_lines": DEED_LINE_COLUMNS,
@@ -77,6 +96,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def table_or_empty(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """An optional source table, or an empty one with its columns when the folder doesn't hold it."""
+    try:
+        return read_table(spark, base_dir, name)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], OPTIONAL_SOURCES[name])
+
+
 def deed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "deed_lines")
 
@@ -103,26 +132,44 @@ def force_types(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
     return df.select(*cols)
 
 
-def read_register_csv(spark: SparkSession, paths: list[str] | str, sep: str = ",", typed: bool = True) -> DataFrame:
+def first_line(content: bytes) -> str:
+    """First line of a text file, gzip or plain, from its first bytes."""
+    start = zlib.decompressobj(47).decompress(content) if content[:2] == b"\x1f\x8b" else content
+    return start.split(b"\n", 1)[0].decode("utf-8-sig", "replace").rstrip("\r")
+
+
+def describe_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Size, SHA-256 and header line of files, read by the executors: ``path, size, sha256, header``."""
+    @F.pandas_udf(T.StringType())
+    def header(starts: pd.Series) -> pd.Series:
+        return starts.map(first_line)
+
+    return spark.read.format("binaryFile").load(paths).select(
+        "path", F.col("length").alias("size"), F.sha2("content", 256).alias("sha256"),
+        header(F.substring("content", 1, 1 << 16)).alias("header"))
+
+
+def read_register_csv(spark: SparkSession, paths: list[str] | str, sep: str = ",", typed: bool = True,
+                      headers: dict[str, str] | None = None) -> DataFrame:
     """Read raw register files (``.csv`` or ``.csv.gz``, header line) as all-text columns.
 
-    Files of different vintages may carry different column sets; each file is read
-    with its own header and the results are unioned by column name. The file path is
-    kept in ``source_file``. Compressed files are not splittable, so the result is
-    redistributed by sale id before any heavy work.
+    Files of different vintages may carry different column sets. Files with the same header
+    share one scan, and the scans are unioned by column name. ``headers`` gives the header
+    line of each path where it is known already. The file path is kept in ``source_file``.
     """
     if isinstance(paths, str):
         paths = [paths]
-    frames = []
-    for p in paths:
-        header = spark.read.option("header", True).option("sep", sep).csv(p).columns
-        df = (spark.read.option("header", True).option("sep", sep)
-              .schema(all_text_schema(header)).csv(p)
-              .withColumn("source_file", F.col("_metadata.file_path")))
-        frames.append(df)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
+    if headers is None:
+        headers = {r.path: r.header for r in describe_files(spark, paths).select("path", "header").collect()}
+    alike: dict[str, list[str]] = {}
+    for path, line in headers.items():
+        alike.setdefault(line, []).append(path)
+    out = None
+    for line, group in sorted(alike.items()):
+        columns = [name.strip().strip('"') for name in line.split(sep)]
+        lines = (spark.read.option("header", True).option("sep", sep).schema(all_text_schema(columns)).csv(sorted(group))
+                 .withColumn("source_file", F.col("_metadata.file_path")))
+        out = lines if out is None else out.unionByName(lines, allowMissingColumns=True)
     # typed=False keeps every value as written, for diagnosing a source format
     return force_types(out, DEED_LINE_TYPES) if typed else out
 
@@ -138,17 +185,6 @@ def ring_column(df: DataFrame) -> str:
     raise ValueError("no polygon column (array<struct<x, y>>) in the zone source")
 
 
-def read_first_available(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read the first of ``paths`` that exists (e.g. the full table, else a small reference copy)."""
-    errors = []
-    for p in paths:
-        try:
-            return spark.read.parquet(p)
-        except Exception as e:  # try the next source
-            errors.append(f"{p}: {type(e).__name__}")
-    raise FileNotFoundError("; ".join(errors))
-
-
 def rename_with_aliases(df: DataFrame, aliases: dict[str, str], required: list[str] = ()) -> DataFrame:
     """Rename columns with an alias map and check that the required columns are present."""
     out = df.withColumnsRenamed({k: v for k, v in aliases.items() if k in df.columns})
