@@ -1,6 +1,7 @@
 """Resumable certificate landing and the run fingerprint."""
 
 import glob
+import gzip
 import os
 import tempfile
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cadastra.plans.explore import certificate_scope_list
 from cadastra.settings import Settings
-from cadastra.sources.ingest import land_certificates, landed_certificate_rows
+from cadastra.sources.ingest import land_certificates, land_register_files, landed_certificate_rows
 from cadastra.sources.tables import read_table
 
 
@@ -29,3 +30,38 @@ def test_landing_resumes_after_a_stop(spark, sf001):
     assert first and all(os.path.getmtime(p) == t for p, t in first.items())  # landed batches untouched
     cols = ["numero_dpe", "code_postal_ban", "code_departement", "batch"]
     assert sorted(map(tuple, resumed.select(cols).collect())) == sorted(map(tuple, one_shot.select(cols).collect()))
+
+
+def test_later_postal_codes_land_once(spark):
+    # certificates made up for the test: the scope grows from two postal codes to four
+    certs = spark.createDataFrame([(f"d{i}", f"7500{i}") for i in range(1, 5)], "numero_dpe string, code_postal_ban string")
+    scope = lambda codes: spark.createDataFrame([("75", codes)], "code_departement string, codes_postaux array<string>")
+    out = tempfile.mkdtemp() + "/landed"
+    land_certificates(spark, certs, scope(["75002", "75004"]), out, batch_size=2)
+    first = {p: os.path.getmtime(p) for p in glob.glob(f"{out}/code_departement=75/*/*.parquet")}
+    for _ in range(2):
+        landed = landed_certificate_rows(land_certificates(spark, certs, scope(["75001", "75002", "75003", "75004"]), out, batch_size=2))
+        assert sorted((r.numero_dpe, r.batch) for r in landed.collect()) == [("d1", 1), ("d2", 0), ("d3", 1), ("d4", 0)]
+    assert first and all(os.path.getmtime(p) == t for p, t in first.items())
+
+
+def test_known_register_files_are_not_opened_again(spark):
+    # register files made up for the test; two vintages with different columns
+    root = tempfile.mkdtemp()
+    for name, text in {"2023/75": "id_mutation,nature_mutation\na,Vente\na,Vente\n", "2023/92": "id_mutation,nature_mutation\nb,Vente\n",
+                       "2024/75": "\ufeffid_mutation,valeur_fonciere,nature_mutation\nc,12.5,Vente\n"}.items():
+        os.makedirs(os.path.dirname(f"{root}/in/{name}"), exist_ok=True)
+        with gzip.open(f"{root}/in/{name}.csv.gz", "wt", encoding="utf-8") as file:
+            file.write(text)
+    land = lambda: sorted(tuple(r)[:5] for r in land_register_files(spark, f"{root}/in", f"{root}/landed", f"{root}/manifest").collect())
+    expected = [("2023/75.csv.gz", 2023, "75", 2, 1), ("2023/92.csv.gz", 2023, "92", 1, 1), ("2024/75.csv.gz", 2024, "75", 1, 1)]
+    assert land() == expected
+    lines = spark.read.parquet(f"{root}/landed").orderBy("id_mutation").select("id_mutation", "valeur_fonciere", "nature_mutation").collect()
+    assert [tuple(r) for r in lines] == [("a", None, "Vente")] * 2 + [("b", None, "Vente"), ("c", 12.5, "Vente")]
+    # a known file that can't be read any more does no harm, and a new one still lands
+    with open(f"{root}/in/2023/75.csv.gz", "wb") as file:
+        file.write(b"no gzip")
+    os.chmod(f"{root}/in/2023/75.csv.gz", 0)
+    with gzip.open(f"{root}/in/2024/92.csv.gz", "wt") as file:
+        file.write("id_mutation\nd\n")
+    assert land() == [*expected, ("2024/92.csv.gz", 2024, "92", 1, 1)]
