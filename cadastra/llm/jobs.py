@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cadastra.llm import (language_id, line_dedup, main_text, packing, passage_dedup, quality_rules, shingle_join, simhash,
                           source_mixing, suffix_tree_lm, token_alignment)
+from cadastra.session import materialize
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,9 +33,9 @@ def shared_line_removal(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Layout of all documents in training sequences of 2,048 tokens, one row per piece."""
-    docs = documents(spark, base_dir)
-    pieces = packing.cut_pieces(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", with_ids=False)
-    return packing.pack(pieces, packing.group_count(docs)).drop("ids")
+    vocabulary = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    pieces = materialize(packing.cut_pieces(documents(spark, base_dir), vocabulary, with_ids=False).drop("ids"), "pieces")
+    return packing.pack(pieces, packing.random_groups(pieces))
 
 
 def fingerprint_stability(spark: SparkSession, base_dir: str) -> DataFrame:

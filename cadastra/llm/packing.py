@@ -1,8 +1,8 @@
 """Packing of tokenised documents into training sequences of bounded length.
 
 A document becomes its token ids and one closing id. It is cut every ``capacity`` ids, so
-only its last piece is shorter than a sequence. Pieces are then dealt at random into groups
-of a few thousand and each group is packed on its own by first-fit decreasing: pieces go,
+only its last piece is shorter than a sequence. Pieces are then dealt into groups of a few
+thousand, at random or by neighbourhood, and each group is packed on its own by first-fit decreasing: pieces go,
 longest first, into the first sequence with room. A tournament tree over the free room of
 the open sequences finds that sequence in logarithmic time. Groups are independent, so a
 lost executor costs the groups it held, and each is large enough that its fit is as tight as
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.llm.byte_bpe import byte_bpe
@@ -83,25 +83,37 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return sequence, offset
 
 
-def group_count(docs: DataFrame, group_docs: int = 4096) -> int:
-    """Groups for a table of documents: read from file footers, without touching the texts."""
-    return max(1, round(docs.count() / group_docs))
+GROUP_PIECES = 4096
 
 
-def pack(pieces: DataFrame, n_groups: int, capacity: int = 2048, seed: int = 7) -> DataFrame:
+def random_groups(pieces: DataFrame, seed: int = 7) -> Column:
+    """Groups of about ``GROUP_PIECES`` pieces, drawn by a seeded hash of document and start.
+
+    ``pieces`` is counted, so it should be a written table. A document with very many pieces
+    spreads over all groups.
+    """
+    n_groups = max(1, round(pieces.count() / GROUP_PIECES))
+    return F.pmod(F.xxhash64("doc_id", "start", F.lit(seed)), F.lit(n_groups))
+
+
+def neighbour_groups() -> Column:
+    """Groups of ``GROUP_PIECES`` pieces that follow each other, for documents whose order matters."""
+    return F.shiftright(F.monotonically_increasing_id(), GROUP_PIECES.bit_length() - 1)
+
+
+def pack(pieces: DataFrame, groups: Column, capacity: int = 2048) -> DataFrame:
     """Place every piece: adds ``sequence_id`` and the ``offset`` of the piece within it.
 
-    Groups are drawn by a seeded hash of document and start, so a document with very many
-    pieces spreads over all groups. ``group_count`` gives a fitting number of groups.
+    ``groups`` tells which pieces are packed together.
     """
-    dealt = pieces.withColumn("group_id", F.pmod(F.xxhash64("doc_id", "start", F.lit(seed)), F.lit(n_groups)))
+    dealt = pieces.withColumn("group_id", groups.cast("long"))
     schema = f"{pieces.drop('group_id').schema.simpleString()[7:-1].replace(':', ' ')}, sequence_id bigint, offset bigint"
 
     def place(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "start", "ids_crc32"], kind="stable", ignore_index=True)
         sequence, offset = first_fit_decreasing(rows["length"].to_numpy(), capacity)
         group = int(rows["group_id"].iloc[0])
-        return rows.drop(columns="group_id").assign(sequence_id=(group << 32) + sequence, offset=offset)
+        return rows.drop(columns="group_id").assign(sequence_id=(group << 20) + sequence, offset=offset)
 
     return dealt.groupBy("group_id").applyInPandas(place, schema)
 

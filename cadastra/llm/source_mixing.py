@@ -4,7 +4,8 @@ Each source's documents are laid end to end and cut into blocks of equal size. O
 ``slots`` output slots is shared out by weight. Block j of a source with n slots in the cycle
 may start at slot floor(j·slots/n) and is due by ceil((j+1)·slots/n); the eligible block
 with the earliest deadline always goes next. With these proportionate-fair windows no source
-is ever a whole block ahead of or behind its share. The cycle repeats, so a block's slot
+is ever a whole block ahead of or behind its share. Documents are never cut: one that is longer
+than a block is laid down whole where it starts, so its source may run ahead by its length. The cycle repeats, so a block's slot
 follows from its number alone and the schedule stays small whatever the amount of data.
 
 A source with more text than its weight can use has a surplus, marked ``in_mix = false``.

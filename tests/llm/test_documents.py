@@ -163,12 +163,23 @@ def test_mixing_places_every_document(docs):
     assert abs(taken["s1"] - taken["s2"]) <= longest + 1 and min(taken.values()) > 0
 
 
+def test_sources_stay_near_their_share(spark):
+    # at any point of the mix a source is off its share by two blocks and its longest document at most
+    rng = np.random.default_rng(2)
+    rows = [(i, "x" * int(n), "ab"[i % 3 == 0]) for i, n in enumerate(rng.integers(1, 400, 3000))] + [(9000, "y" * 5000, "a")]
+    got = source_mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_share=1.0, block_bytes=1000, slots=100)
+    laid, longest = {"a": 0, "b": 0}, 5001
+    for r in sorted(got.collect(), key=lambda r: (r.slot, r.start)):
+        laid[r.source] += len(r.text) + 1
+        assert abs(laid[r.source] - r.weight * sum(laid.values())) <= 2 * 1000 + longest + 0.01 * sum(laid.values())
+
+
 def test_language_of_held_out_texts(spark):
     made_up = {"aa": "th er on an re he in ed", "bb": "sch ung keit ver ich ein", "cc": "ció ñar os para que el"}
     rng = np.random.default_rng(1)
     rows = [(i, " ".join("".join(rng.choice(made_up[lang].split(), 3)) for _ in range(20)), lang)
             for i, lang in enumerate(list(made_up) * 60)]
-    table = spark.createDataFrame(rows + [(900, None, "aa"), (901, "12 !", None), (902, "", "bb")], "doc_id long, text string, lang string")
+    table = spark.createDataFrame(rows + [(900, None, "aa"), (901, "12 ! ½ ② Ⅷ", None), (902, "", "bb")], "doc_id long, text string, lang string")
     model = language_id.fit(table.where("doc_id % 4 <> 2"))
     got = {r.doc_id: r for r in language_id.predict(table, model).collect()}
     assert np.mean([got[i].lang_pred == lang for i, _, lang in rows if i % 4 == 2]) > 0.95
@@ -210,7 +221,7 @@ def test_packing_round_trip(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
     docs = docs.unionByName(docs.limit(1).withColumn("text", F.lit(MARKED)))
-    packed = packing.pack(packing.cut_pieces(docs, path, capacity=256), 2, capacity=256)
+    packed = packing.pack(packing.cut_pieces(docs, path, capacity=256), F.pmod(F.hash("doc_id"), F.lit(2)), capacity=256)
     rows = packed.collect()
     want = Counter()
     for text in [*(t for _, t in _known()), MARKED]:
@@ -227,11 +238,19 @@ def test_packing_round_trip(docs):
     assert all(sequences[r.sequence_id][4 * r.offset:4 * (r.offset + r.length)] == bytes(r.ids) for r in rows)
 
 
+def test_groups_of_pieces(spark):
+    pieces = spark.range(20_000, numPartitions=2).selectExpr("id AS doc_id", "0L AS start")
+    sizes = [r["count"] for r in pieces.groupBy(packing.random_groups(pieces)).count().collect()]
+    assert len(sizes) == 5 and max(sizes) < 1.1 * packing.GROUP_PIECES
+    near = pieces.withColumn("g", packing.neighbour_groups()).groupBy("g").agg(F.max("doc_id") - F.min("doc_id"), F.count("*")).collect()
+    assert all(r[1] == r[2] - 1 < packing.GROUP_PIECES for r in near)
+
+
 def test_empty_tables(nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     results = [line_dedup.drop_shared_lines(nothing), passage_dedup.drop_repeated_passages(nothing),
                shingle_join.link_documents(nothing), quality_rules.ledger(nothing), source_mixing.mix(nothing),
                simhash.compare_with_next(nothing, simhash.replace_tail), simhash.near_fingerprints(simhash.fingerprints(nothing)),
                language_id.predict(nothing, language_id.fit(nothing)), suffix_tree_lm.score_documents(nothing, nothing),
-               packing.pack(packing.cut_pieces(nothing, path), packing.group_count(nothing))]
+               packing.pack(packing.cut_pieces(nothing, path), packing.random_groups(packing.cut_pieces(nothing, path)))]
     assert [r.count() for r in results] == [0] * len(results)
