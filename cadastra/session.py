@@ -68,7 +68,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex}"
 
 
-def limit_batches(spark: SparkSession, megabytes: int = 4) -> None:
+def limit_batches(spark: SparkSession, megabytes: int = 1) -> None:
     """Hand texts to Python workers in batches of bounded size, however long the rows are."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(megabytes << 20))
 
