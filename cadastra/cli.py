@@ -16,17 +16,17 @@ import json
 import sys
 
 from .plans import explore, gold_build, market, model, quality, silver
+from .plans.inputs import silver_steps
 from .plans.model import ModelGateFailed
 from .plans.quality import QualityGateFailed
 from .session import build_session
 from .settings import DEFAULT
-from .sources.tables import deed_lines
 
 
 def run_pipeline(spark, tables: str, out: str, train: bool = True) -> dict:
     out = out.rstrip("/")
     DEFAULT.validate()
-    report = {"silver": silver.write_silver(silver.silver_stages(deed_lines(spark, tables), DEFAULT), out)}
+    report = {"silver": silver.write_silver(silver_steps(spark, tables), out)}
     report["gold"] = gold_build.write_gold(spark, tables, out)
     quality.run_quality_gate(spark, tables, f"{out}/quality")
     market.write_monthly_trend(market.monthly_trend(spark, tables), f"{out}/monthly_trend")

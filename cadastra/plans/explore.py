@@ -18,6 +18,7 @@ from ..settings import DEFAULT, Settings
 from ..sources.tables import DEED_LINE_CONTENT, deed_lines, read_table
 from . import gold as G
 from . import silver as S
+from .inputs import silver_steps
 
 
 def _silver(spark, base_dir, s):
@@ -110,10 +111,8 @@ def anomaly_counters(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
 
 def lost_sales_by_unit_type(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Unit types of the sales the dwelling-type filter removes, with share of priced sales."""
-    kept = S.silver_stages(deed_lines(spark, base_dir), s).kept_lines
-    per_sale = kept.groupBy("id_mutation").agg(
-        F.count_if(F.col("code_type_local").isin(list(s.dwelling_types))).alias("n_dw"),
-        F.collect_set(F.coalesce(F.col("type_local"), F.lit("terrain"))).alias("types"))
+    per_sale = silver_steps(spark, base_dir, s).sales.where("nb_lignes_source > 0").select(
+        F.col("nb_logements").alias("n_dw"), F.col("unit_types").alias("types"))
     marker = "\u0000all"
     tagged = per_sale.select(F.explode(F.when(
         F.col("n_dw") == 0, F.array_union(F.col("types"), F.array(F.lit(marker))))
@@ -212,7 +211,7 @@ def outlier_strategy_comparison(spark, base_dir: str, s: Settings = DEFAULT) ->
 
 def coordinate_anomalies(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Out-of-bounds coordinates per commune and how many an axis swap would fix."""
-    located = S.silver_stages(deed_lines(spark, base_dir), s).located
+    located = silver_steps(spark, base_dir, s).located
     out = located.where(~S.in_bounds(s))
     swap_ok = F.col("longitude").between(*s.lat_bounds) & F.col("latitude").between(*s.lon_bounds)
     return out.groupBy("code_departement", "code_commune").agg(
@@ -223,7 +222,7 @@ def coordinate_anomalies(spark, base_dir: str, s: Settings = DEFAULT) -> DataFra
 
 def room_size_outliers(spark, base_dir: str, s: Settings = DEFAULT, k: int = 20) -> DataFrame:
     """Sales with less than 8 m² per room before neutralisation: the k worst and the share."""
-    coherent = S.silver_stages(deed_lines(spark, base_dir), s).coherent
+    coherent = silver_steps(spark, base_dir, s).coherent
     r = coherent.where(F.col("nb_pieces") > 0).withColumn(
         "m2_par_piece", F.col("surface_bati") / F.col("nb_pieces"))
     below = r.where(F.col("m2_par_piece") < s.min_m2_per_room)

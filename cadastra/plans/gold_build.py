@@ -18,7 +18,7 @@ from . import certificates as C
 from . import gold as G
 from . import register as R
 from . import tracts as T
-from .inputs import _memo, gold_market, silver_sales
+from .inputs import _memo, gold_market, silver_sales, silver_steps
 
 GOLD_COLUMNS = [
     # keys and time
@@ -100,7 +100,7 @@ def raw_line_trace(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     from . import silver as S
 
     lines = deed_lines(spark, base_dir)
-    st = S.silver_stages(lines, s)
+    st = silver_steps(spark, base_dir, s)
     rejected = st.located.join(st.coherent.select("id_mutation"), "id_mutation", "left_anti").select(
         "id_mutation", F.when(~S.in_bounds(s), "hors_bornes").otherwise("hors_departement").alias("rejet"))
     text = lines.select("id_mutation", "source_file", "code_commune",

@@ -32,9 +32,15 @@ def clear_cache() -> None:
     _TABLES.clear()
 
 
+def silver_steps(spark: SparkSession, base_dir: str, s: Settings = DEFAULT) -> silver.SilverStages:
+    """Every cleaning step, over sales folded from the raw lines once per application."""
+    return silver.stages_of_sales(
+        _memo(spark, "sales", base_dir, s, lambda: silver.sale_table(deed_lines(spark, base_dir), s)), s)
+
+
 def silver_sales(spark: SparkSession, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """One clean row per single-dwelling sale (silver)."""
-    return _memo(spark, "silver", base_dir, s, lambda: silver.build_silver(deed_lines(spark, base_dir), s))
+    return _memo(spark, "silver", base_dir, s, lambda: silver_steps(spark, base_dir, s).silver)
 
 
 def gold_sales(spark: SparkSession, base_dir: str, s: Settings = DEFAULT) -> DataFrame:

@@ -9,24 +9,22 @@ A sale (``id_mutation``) spans several lines (one per lot x parcel x unit). The
 5. sets aside multi-dwelling sales, and
 6. filters tiny surfaces and missing or incoherent coordinates.
 
-All per-sale work is keyed by ``id_mutation``. Each per-sale branch (header, dwellings,
-land, address) reads only the columns it needs and is hash-partitioned by sale id;
-every ``distinct``/``groupBy`` keyed by a superset of the sale id reuses that
-partitioning, and the joins that assemble a sale need no further shuffle. The optimizer
-folds the duplicate-line removal into the branches that depend on it.
+The raw lines are read and shuffled once: ``sale_table`` folds each sale's lines into one row
+with all that silver, its side table, the loss journal and the report of lost sales need. A
+sale has a few dozen lines at most, so its distinct dwellings and plots fit into that row.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import safe_div
 from ..functions.stats import median
 from ..operators.quantiles import exact_medians
+from ..session import materialize
 from ..settings import DEFAULT, Settings
 from ..sources.tables import DEED_LINE_CONTENT
 
@@ -44,12 +42,10 @@ DWELLING_KEY = ["id_mutation", "id_parcelle", "code_type_local", "type_local",
 
 @dataclass
 class SilverStages:
-    """Lazy DataFrames of every cleaning step (nothing runs until one is used)."""
+    """Lazy DataFrames of every cleaning step after the lines are folded into sales."""
 
-    line_copies: DataFrame      # distinct lines with their number of copies (step 1)
-    kept_lines: DataFrame       # nature and price filters (step 3)
-    dwellings: DataFrame        # distinct dwellings of type house/flat (step 4)
-    per_sale: DataFrame         # one row per sale with a dwelling (step 5)
+    sales: DataFrame            # one row per sale of the register, see sale_table
+    per_sale: DataFrame         # sales with a dwelling of type house/flat (step 5)
     multi_dwelling: DataFrame   # sales with more than one dwelling (set aside at step 6)
     located: DataFrame          # step 8: surface and coordinates present
     coherent: DataFrame         # step 9, rooms not yet neutralised
@@ -69,72 +65,63 @@ def in_bounds(s: Settings, lat="latitude", lon="longitude"):
     return (F.col(lat).between(*s.lat_bounds) & F.col(lon).between(*s.lon_bounds))
 
 
-def silver_stages(lines: DataFrame, s: Settings = DEFAULT) -> SilverStages:
-    by_sale = lines.repartition("id_mutation")
-    line_copies = by_sale.groupBy(*DEED_LINE_CONTENT).agg(F.count(F.lit(1)).alias("n_copies"))
-    distinct_lines = line_copies.drop("n_copies")
-    kept = distinct_lines.where(nature_ok(s) & price_ok())
-
-    dwellings = (kept.where(F.col("code_type_local").isin(list(s.dwelling_types)))
-                 .select(*DWELLING_KEY).distinct())
-
-    header = kept.groupBy("id_mutation").agg(
-        F.max("valeur_fonciere").alias("valeur_fonciere"),
-        (F.max("valeur_fonciere") - F.min("valeur_fonciere")).alias("ecart_valeur"),
-        median("longitude").alias("longitude"),
-        median("latitude").alias("latitude"),
-        F.count(F.lit(1)).alias("nb_lignes_source"),
-        F.min("date_mutation").alias("date_mutation"),
-        F.min("nature_mutation").alias("nature_mutation"),
-        F.min("code_commune").alias("code_commune"),
-        F.min("nom_commune").alias("nom_commune"),
-        F.min("code_postal").alias("code_postal"),
-        F.min("code_departement").alias("code_departement"),
-    )
-    dwelling_agg = dwellings.groupBy("id_mutation").agg(
-        F.sum("surface_reelle_bati").alias("surface_bati"),
-        F.sum("nombre_pieces_principales").alias("nb_pieces"),
-        F.count(F.lit(1)).alias("nb_logements"),
-        F.count_distinct("id_parcelle").alias("nb_parcelles"),
-        F.count_if(F.col("code_type_local") == "1").alias("nb_maisons"),
-        F.count_if(F.col("code_type_local") == "2").alias("nb_appartements"),
-        F.min(F.struct("id_parcelle", "code_type_local", "type_local")).alias("_dw"),
-    )
-    land = (kept.select("id_mutation", "id_parcelle", "surface_terrain").distinct()
-            .groupBy("id_mutation").agg(F.sum("surface_terrain").alias("surface_terrain")))
+def _total(values: Column) -> Column:
+    """Sum of an array's numbers, NULL when it has none."""
+    known = F.filter(values, lambda v: v.isNotNull())
+    return F.when(F.size(known) > 0, F.aggregate(known, F.lit(0.0), lambda total, v: total + v))
+
+
+def sale_table(lines: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """One row per sale: line counts of the first cleaning steps, and what its priced lines say.
+
+    Strict duplicates are folded before the sale is, with the same partitioning by sale.
+    """
+    distinct_lines = lines.repartition("id_mutation").groupBy(*DEED_LINE_CONTENT).agg(F.count(F.lit(1)).alias("_copies"))
+    kept = F.coalesce(nature_ok(s) & price_ok(), F.lit(False))
+    dwelling = kept & F.coalesce(F.col("code_type_local").isin(list(s.dwelling_types)), F.lit(False))
     # One dwelling line gives the whole address (fields never mixed across lines).
-    addr_order = F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in
-                                    ("lot1_numero", "adresse_numero", "adresse_suffixe", "adresse_nom_voie")])
-    address = (kept.where(F.col("code_type_local").isin(list(s.dwelling_types)))
-               .groupBy("id_mutation")
-               .agg(F.min_by(F.struct("adresse_numero", "adresse_suffixe", "adresse_nom_voie", "lot1_numero"),
-                             addr_order).alias("_addr")))
-
-    per_sale = (header.join(dwelling_agg, "id_mutation", "inner")
-                .join(land, "id_mutation", "left")
-                .join(address, "id_mutation", "left")
-                .select(
-                    "id_mutation", "date_mutation", "nature_mutation", "code_departement",
-                    "code_commune", "nom_commune", "code_postal",
-                    F.col("_dw.id_parcelle").alias("id_parcelle"),
-                    F.col("_dw.code_type_local").alias("code_type_local"),
-                    F.col("_dw.type_local").alias("type_local"),
-                    "valeur_fonciere", "ecart_valeur", "surface_bati", "nb_pieces", "nb_logements",
-                    "nb_parcelles", "surface_terrain", "longitude", "latitude", "nb_lignes_source",
-                    F.col("_addr.adresse_numero").alias("adresse_numero"),
-                    F.col("_addr.adresse_suffixe").alias("adresse_suffixe"),
-                    F.col("_addr.adresse_nom_voie").alias("adresse_nom_voie"),
-                    F.col("_addr.lot1_numero").alias("lot1_numero"),
-                    "nb_maisons", "nb_appartements",
-                ))
+    address = ["adresse_numero", "adresse_suffixe", "adresse_nom_voie", "lot1_numero"]
+    addr_order = F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in ["lot1_numero", *address[:3]]])
+    of_kept = lambda c: F.when(kept, F.col(c))
+    folded = distinct_lines.groupBy("id_mutation").agg(
+        F.sum("_copies").alias("lines_read"), F.count(F.lit(1)).alias("lines_distinct"),
+        F.count_if(nature_ok(s)).alias("lines_of_nature"), F.count_if(kept).alias("nb_lignes_source"),
+        F.max(of_kept("valeur_fonciere")).alias("valeur_fonciere"),
+        (F.max(of_kept("valeur_fonciere")) - F.min(of_kept("valeur_fonciere"))).alias("ecart_valeur"),
+        median(of_kept("longitude")).alias("longitude"), median(of_kept("latitude")).alias("latitude"),
+        *[F.min(of_kept(c)).alias(c) for c in ("date_mutation", "nature_mutation", "code_commune", "nom_commune", "code_postal",
+                                               "code_departement")],
+        F.collect_set(F.when(dwelling, F.struct(*DWELLING_KEY[1:]))).alias("_dwellings"),
+        F.collect_set(F.when(kept, F.struct("id_parcelle", "surface_terrain"))).alias("_plots"),
+        F.collect_set(F.when(kept, F.coalesce("type_local", F.lit("terrain")))).alias("unit_types"),
+        F.min_by(F.struct(*address), F.when(dwelling, addr_order)).alias("_address"))
+    dwellings = F.col("_dwellings")
+    of_type = lambda code: F.size(F.filter(dwellings, lambda d: d["code_type_local"] == code)).cast("bigint")
+    parcels = F.filter(F.array_distinct(F.transform(dwellings, lambda d: d["id_parcelle"])), lambda p: p.isNotNull())
+    return folded.select(
+        "*", _total(F.transform(dwellings, lambda d: d["surface_reelle_bati"])).alias("surface_bati"),
+        _total(F.transform(dwellings, lambda d: d["nombre_pieces_principales"])).alias("nb_pieces"),
+        F.size(dwellings).cast("bigint").alias("nb_logements"), F.size(parcels).cast("bigint").alias("nb_parcelles"),
+        of_type("1").alias("nb_maisons"), of_type("2").alias("nb_appartements"),
+        F.array_min(F.transform(dwellings, lambda d: F.struct(
+            d["id_parcelle"].alias("id_parcelle"), d["code_type_local"].alias("code_type_local"), d["type_local"].alias("type_local")))).alias("_first"),
+        _total(F.transform("_plots", lambda plot: plot["surface_terrain"])).alias("surface_terrain"),
+        *[F.col(f"_address.{c}").alias(c) for c in address],
+    ).select("*", "_first.*").drop("_dwellings", "_plots", "_address", "_first")
+
+
+def silver_stages(lines: DataFrame, s: Settings = DEFAULT) -> SilverStages:
+    """All stages from raw lines; the folded sales are written once for them."""
+    return stages_of_sales(materialize(sale_table(lines, s), "sales"), s)
+
 
+def stages_of_sales(sales: DataFrame, s: Settings = DEFAULT) -> SilverStages:
+    per_sale = sales.where("nb_logements > 0").select(*SILVER_COLUMNS, "nb_maisons", "nb_appartements")
     multi = per_sale.where(F.col("nb_logements") > 1)
     single = per_sale.where(F.col("nb_logements") == 1)
     sized = single.where(F.col("surface_bati") >= s.min_surface)
-    # Read by the centroid medians and by the coherence filter: kept once (memory, then
-    # disk), recomputed from lineage if an executor is lost.
     located = sized.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
-                          & F.col("code_commune").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+                          & F.col("code_commune").isNotNull())
     # One centroid per département (a département can hold a third of the sales: exact
     # medians without gathering it); at most ~100 rows, so broadcasting it is safe.
     centroids = exact_medians(located, ["code_departement"], {"_dep_lat": "latitude", "_dep_lon": "longitude"})
@@ -148,20 +135,13 @@ def silver_stages(lines: DataFrame, s: Settings = DEFAULT) -> SilverStages:
         F.when(safe_div("surface_bati", "nb_pieces") < s.min_m2_per_room, F.lit(None).cast("double"))
         .otherwise(F.col("nb_pieces")),
     ).select(*SILVER_COLUMNS)
-    return SilverStages(line_copies, kept, dwellings, per_sale, multi, located,
-                        coherent, silver, s)
+    return SilverStages(sales, per_sale, multi, located, coherent, silver, s)
 
 
 def build_silver(lines: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     return silver_stages(lines, s).silver
 
 
-def multi_dwelling_sales(lines: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    return silver_stages(lines, s).multi_dwelling.select(
-        "id_mutation", "code_commune", "valeur_fonciere", "nb_logements", "nb_maisons",
-        "nb_appartements", "nb_parcelles", "surface_bati", "nb_pieces")
-
-
 def rooms_neutralised(coherent: DataFrame, s: Settings = DEFAULT):
     """Condition under which a room count is impossible and gets neutralised."""
     return safe_div(coherent["surface_bati"], coherent["nb_pieces"]) < s.min_m2_per_room
@@ -174,22 +154,14 @@ def loss_journal(st: SilverStages) -> DataFrame:
     single global aggregate then gives every step's counts.
     """
     s = st.settings
-    per_sale_lines = st.line_copies.groupBy("id_mutation").agg(
-        F.sum("n_copies").alias("l0"),
-        F.count(F.lit(1)).alias("l1"),
-        F.count_if(nature_ok(s)).alias("l2"),
-        F.count_if(nature_ok(s) & price_ok()).alias("l3"),
-    )
-    centroid_ok = st.coherent.select("id_mutation", F.lit(True).alias("ok9"))
-    sale_flags = (st.per_sale.select(
-        "id_mutation", "nb_logements",
-        (F.col("nb_logements") == 1).alias("ok6"),
-        ((F.col("nb_logements") == 1) & (F.col("surface_bati") >= s.min_surface)).alias("ok7"),
-        ((F.col("nb_logements") == 1) & (F.col("surface_bati") >= s.min_surface)
-         & F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
-         & F.col("code_commune").isNotNull()).alias("ok8"))
-        .join(centroid_ok, "id_mutation", "left"))
-    flags = per_sale_lines.join(sale_flags, "id_mutation", "left")
+    single = F.col("nb_logements") == 1
+    sized = single & (F.col("surface_bati") >= s.min_surface)
+    placed = sized & F.col("longitude").isNotNull() & F.col("latitude").isNotNull() & F.col("code_commune").isNotNull()
+    flags = st.sales.select(
+        "id_mutation", F.col("lines_read").alias("l0"), F.col("lines_distinct").alias("l1"), F.col("lines_of_nature").alias("l2"),
+        F.col("nb_lignes_source").alias("l3"), F.when(F.col("nb_logements") > 0, F.col("nb_logements")).alias("nb_logements"),
+        single.alias("ok6"), sized.alias("ok7"), placed.alias("ok8")).join(
+        st.coherent.select("id_mutation", F.lit(True).alias("ok9")), "id_mutation", "left")
     agg = flags.agg(
         F.sum("l0").alias("l0"), F.count(F.lit(1)).alias("s0"),
         F.sum("l1").alias("l1"), F.count(F.lit(1)).alias("s1"),
@@ -220,12 +192,6 @@ def loss_journal(st: SilverStages) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over a table folder
 
-def _stages(spark, base_dir: str, s: Settings = DEFAULT) -> SilverStages:
-    from ..sources.tables import deed_lines
-
-    return silver_stages(deed_lines(spark, base_dir), s)
-
-
 def build_silver_sales(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """One clean row per single-dwelling house or flat sale."""
     from .inputs import silver_sales
@@ -235,18 +201,18 @@ def build_silver_sales(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame
 
 def silver_multi_dwelling_sales(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Sales set aside because they hold more than one dwelling."""
-    return multi_dwelling_sales(deed_lines_of(spark, base_dir), s)
+    from .inputs import silver_steps
+
+    return silver_steps(spark, base_dir, s).multi_dwelling.select(
+        "id_mutation", "code_commune", "valeur_fonciere", "nb_logements", "nb_maisons",
+        "nb_appartements", "nb_parcelles", "surface_bati", "nb_pieces")
 
 
 def silver_loss_journal(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Lines and sales left after each cleaning step."""
-    return loss_journal(_stages(spark, base_dir, s))
-
-
-def deed_lines_of(spark, base_dir: str) -> DataFrame:
-    from ..sources.tables import deed_lines
+    from .inputs import silver_steps
 
-    return deed_lines(spark, base_dir)
+    return loss_journal(silver_steps(spark, base_dir, s))
 
 
 def write_silver(stages: SilverStages, out_dir: str) -> dict:
