@@ -20,14 +20,15 @@ from ..functions.text import leading_number, street_key, strip_house_number, str
 from ..operators.combine import union_all
 from ..operators.quantiles import exact_quantiles
 from ..settings import DEFAULT, Settings
-from .inputs import gold_market, gold_sales, table
+from ..sources.tables import table_or_empty
+from .inputs import _memo, gold_market, gold_sales, table
 
 ENERGY_CLASSES = ["A", "B", "C", "D", "E", "F", "G"]
 # log-surface bucket width; a ±10 % band spans at most three buckets
 SURFACE_BUCKET = 0.1
 
 
-def parse_certificates(certs: DataFrame, keep_heating: bool = False) -> DataFrame:
+def parse_certificates(certs: DataFrame) -> DataFrame:
     """Typed certificates with a valid class and an address key, one per number."""
     cls = F.upper(F.trim(F.col("etiquette_dpe")))
     year = F.col("annee_construction")
@@ -44,7 +45,7 @@ def parse_certificates(certs: DataFrame, keep_heating: bool = False) -> DataFram
                 F.col("code_postal_ban").alias("code_postal"),
                 leading_number("adresse_ban").alias("numero"),
                 F.when(street == "", None).otherwise(street).alias("voie_cle"),
-                *(["type_generateur_chauffage_principal"] if keep_heating else [])))
+                "type_generateur_chauffage_principal"))
 
 
 def _bucket(c):
@@ -57,8 +58,18 @@ def type_compatible(sale_type, cert_type):
             | ((sale_type == "2") & cert_type.isin("appartement", "immeuble")))
 
 
-def match_certificates(sales: DataFrame, parsed: DataFrame, s: Settings = DEFAULT) -> DataFrame:
-    """Best certificate per sale: closest surface, dated before the sale, nearest date."""
+# What gold takes from a matched certificate besides the match itself.
+CARRIED = {"annee_construction": "_dpe_annee", "deperditions_enveloppe": "_deperd",
+           "type_generateur_chauffage_principal": "dpe_type_chauffage"}
+
+
+def match_certificates(sales: DataFrame, parsed: DataFrame, s: Settings = DEFAULT,
+                       carried: dict[str, str] | None = None) -> DataFrame:
+    """Best certificate per sale: closest surface, dated before the sale, nearest date.
+
+    ``carried`` names further columns of the certificate to bring along, and what to call them.
+    """
+    carried = carried or {}
     tol = s.certificate_surface_tolerance
     lo, hi = math.log(1 - tol - 0.01), math.log(1 + tol + 0.01)
     sale = sales.select(
@@ -71,7 +82,7 @@ def match_certificates(sales: DataFrame, parsed: DataFrame, s: Settings = DEFAUL
     cert = parsed.where(F.col("surface") > 0).select(
         F.col("code_postal").alias("k_cp"), F.col("numero").alias("k_num"), F.col("voie_cle").alias("k_voie"),
         _bucket("surface").alias("k_b"), "numero_dpe", "etiquette_dpe", "etiquette_ges", "surface",
-        "date_dpe", "type_batiment")
+        "date_dpe", "type_batiment", *carried)
     pairs = sale.join(cert, ["k_cp", "k_num", "k_voie", "k_b"])
     ecart = F.abs(F.col("surface") - F.col("surface_bati")) / F.col("surface_bati")
     cand = pairs.where(type_compatible(F.col("code_type_local"), F.col("type_batiment"))).withColumn(
@@ -83,13 +94,13 @@ def match_certificates(sales: DataFrame, parsed: DataFrame, s: Settings = DEFAUL
         F.col("numero_dpe"))
     best = cand.groupBy("id_mutation").agg(
         F.count(F.lit(1)).cast("int").alias("dpe_nb_candidats"),
-        F.min_by(F.struct("numero_dpe", "etiquette_dpe", "etiquette_ges", "ecart", "date_dpe"), order).alias("b"))
+        F.min_by(F.struct("numero_dpe", "etiquette_dpe", "etiquette_ges", "ecart", "date_dpe", *carried), order).alias("b"))
     return best.select(
         "id_mutation", F.col("b.numero_dpe").alias("numero_dpe"), F.col("b.etiquette_dpe").alias("dpe_classe"),
         F.col("b.etiquette_ges").alias("dpe_ges"), F.round("b.ecart", 4).alias("dpe_ecart_surface"),
         "dpe_nb_candidats",
         F.when(F.col("dpe_nb_candidats") == 1, "exacte").otherwise("probable").alias("dpe_qualite_appariement"),
-        F.col("b.date_dpe").alias("dpe_date"))
+        F.col("b.date_dpe").alias("dpe_date"), *[F.col(f"b.{c}").alias(name) for c, name in carried.items()])
 
 
 def zone_share(parsed: DataFrame, s: Settings = DEFAULT) -> DataFrame:
@@ -105,16 +116,10 @@ def construction_period(year):
             .when(year < 2006, "1990-2005").when(year.isNotNull(), "depuis 2006"))
 
 
-def certificate_columns(gold: DataFrame, matched: DataFrame, parsed: DataFrame, zones: DataFrame) -> DataFrame:
-    """Gold rows with the certificate-derived columns attached (left joins)."""
-    extra = parsed.select("numero_dpe", F.col("annee_construction").alias("_dpe_annee"),
-                          F.col("deperditions_enveloppe").alias("_deperd"),
-                          F.col("type_generateur_chauffage_principal").alias("dpe_type_chauffage")
-                          if "type_generateur_chauffage_principal" in parsed.columns
-                          else F.lit(None).cast("string").alias("dpe_type_chauffage"))
-    j = (gold.join(matched, "id_mutation", "left")
-         .join(extra, "numero_dpe", "left")
-         .join(zones, "code_postal", "left"))
+def certificate_columns(gold: DataFrame, parsed: DataFrame, s: Settings = DEFAULT) -> DataFrame:
+    """Gold rows with their matched certificate's columns and the share of poor classes in their postal code."""
+    j = (gold.join(match_certificates(gold, parsed, s, CARRIED), "id_mutation", "left")
+         .join(zone_share(parsed, s), "code_postal", "left"))
     return j.withColumns({
         "annee_construction": F.col("_dpe_annee"),
         "periode_construction": construction_period(F.col("_dpe_annee")),
@@ -123,36 +128,30 @@ def certificate_columns(gold: DataFrame, matched: DataFrame, parsed: DataFrame,
     }).drop("_dpe_annee", "_deperd")
 
 
-def _parsed(spark, base_dir):
-    return parse_certificates(table(spark, base_dir, "energy_certs"))
-
-
-def _matched(spark, base_dir, s):
-    return match_certificates(gold_sales(spark, base_dir, s), _parsed(spark, base_dir), s)
+def parsed_certificates(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
+    """All certificates of a folder, parsed once per application; none when it holds no certificates."""
+    return _memo(spark, "certificates", base_dir, s, lambda: parse_certificates(table_or_empty(spark, base_dir, "energy_certs")))
 
 
 def _attached(spark, base_dir, s, gold=None):
-    parsed = parse_certificates(table(spark, base_dir, "energy_certs"), keep_heating=True)
-    g = gold if gold is not None else gold_sales(spark, base_dir, s)
-    m = match_certificates(g, parsed, s)
-    return certificate_columns(g, m, parsed, zone_share(parsed, s))
+    return certificate_columns(gold if gold is not None else gold_sales(spark, base_dir, s), parsed_certificates(spark, base_dir, s), s)
 
 
 # --------------------------------------------------------------- jobs
 
 def certificate_parse(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Raw certificates parsed into typed rows with an address key."""
-    return _parsed(spark, base_dir)
+    return parsed_certificates(spark, base_dir, s).drop("type_generateur_chauffage_principal")
 
 
 def certificate_match(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Most likely certificate of each clean sale."""
-    return _matched(spark, base_dir, s)
+    return match_certificates(gold_sales(spark, base_dir, s), parsed_certificates(spark, base_dir, s), s)
 
 
 def certificate_zone_share(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Share of F/G certificates per postal code where there are enough of them."""
-    return zone_share(_parsed(spark, base_dir), s)
+    return zone_share(parsed_certificates(spark, base_dir, s), s)
 
 
 def certificate_columns_attach(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
@@ -192,7 +191,7 @@ def match_coverage_breakdown(spark, base_dir: str, s: Settings = DEFAULT) -> Dat
 
 def surface_gap_histogram(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Histogram of the relative surface gap of matched certificates."""
-    m = _matched(spark, base_dir, s)
+    m = match_certificates(gold_sales(spark, base_dir, s), parsed_certificates(spark, base_dir, s), s)
     e = F.col("dpe_ecart_surface")
     b = (F.when(e < 0.01, "0-1%").when(e < 0.02, "1-2%").when(e < 0.05, "2-5%").when(e <= 0.10, "5-10%"))
     c = m.groupBy(b.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
@@ -201,7 +200,7 @@ def surface_gap_histogram(spark, base_dir: str, s: Settings = DEFAULT) -> DataFr
 
 def candidate_count_histogram(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """How many compatible certificates each matched sale had."""
-    c = _matched(spark, base_dir, s).groupBy("dpe_nb_candidats").agg(F.count(F.lit(1)).alias("n"))
+    c = match_certificates(gold_sales(spark, base_dir, s), parsed_certificates(spark, base_dir, s), s).groupBy("dpe_nb_candidats").agg(F.count(F.lit(1)).alias("n"))
     return c.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(F.lit(0))))
 
 
@@ -261,7 +260,7 @@ def discount_by_match_precision(spark, base_dir: str, s: Settings = DEFAULT) ->
 def zone_share_price_correlation(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     """Pearson correlation of the postal-code F/G share and price per m²."""
     g = gold_sales(spark, base_dir, s)
-    z = zone_share(_parsed(spark, base_dir), s)
+    z = zone_share(parsed_certificates(spark, base_dir, s), s)
     j = g.join(z, "code_postal")
     a = j.agg(F.count(F.lit(1)).alias("n"), F.corr("zone_part_dpe_fg", "prix_m2").alias("_r"),
               F.stddev_pop("zone_part_dpe_fg").alias("_sx"), F.stddev_pop("prix_m2").alias("_sy"))

@@ -8,8 +8,8 @@
   its partitions hold at most one row per month, whatever the number of sales.
 * ``same_building_index``: median of earlier price/reference ratios in the same parcel
   and type over 24 months. Instead of a self-join (quadratic in a large condominium)
-  each earlier sale is copied to the 24 months it informs and aggregated per
-  (parcel, type, month), which spreads a hot parcel over its months.
+  each earlier sale is copied to those of the next 24 months in which the building has a
+  sale, and aggregated per (parcel, type, month), which spreads a hot parcel over its months.
 * ``resale_match``: latest earlier sale of the same dwelling (parcel, type and lot),
   an as-of match by equi-join on the dwelling key and ``max_by``.
 """
@@ -148,11 +148,13 @@ REFERENCE_COLUMNS = ["id_mutation", "prix_m2_reference_12m", "source_reference_p
 def same_building_index(gold_ref: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     """nb_ventes_immeuble and prix_m2_immeuble_indexe for every gold sale."""
     w = s.building_window_months
+    building = ["id_parcelle", "code_type_local"]
+    asking = gold_ref.groupBy(*building).agg(F.collect_set("mois_index").alias("_months"))  # a building has few months
     informs = (gold_ref.where(F.col("id_parcelle").isNotNull() & (F.col("prix_m2_reference_12m") > 0))
-               .select("id_parcelle", "code_type_local",
-                       (F.col("prix_m2") / F.col("prix_m2_reference_12m")).alias("ratio"),
-                       F.explode(F.sequence(F.col("mois_index") + 1, F.col("mois_index") + w))
-                       .alias("mois_index")))
+               .select(*building, "mois_index", (F.col("prix_m2") / F.col("prix_m2_reference_12m")).alias("ratio"))
+               .join(asking, building)
+               .select(*building, "ratio", F.explode(F.filter("_months", lambda m: m.between(
+                   F.col("mois_index") + 1, F.col("mois_index") + w))).alias("mois_index")))
     per_month = exact_quantiles(informs, ["id_parcelle", "code_type_local", "mois_index"], "ratio",
                                 {"_ratio_med": 0.5}, count_col="_n")
     j = gold_ref.join(per_month, ["id_parcelle", "code_type_local", "mois_index"], "left")

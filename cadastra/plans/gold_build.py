@@ -47,13 +47,12 @@ GOLD_COLUMNS = [
 ]
 
 
-def assemble_gold(market: DataFrame, certs: DataFrame, shapes: DataFrame, income: DataFrame,
+def assemble_gold(market: DataFrame, certificates: DataFrame, shapes: DataFrame, income: DataFrame,
                   housing: DataFrame, links: DataFrame, groups: DataFrame, s: Settings = DEFAULT) -> DataFrame:
     g = G.same_building_index(market, s)
     resale = G.resale_match(market, s).drop("id_mutation_precedente")
     g = g.join(resale, "id_mutation", "left")
-    parsed = C.parse_certificates(certs, keep_heating=True)
-    g = C.certificate_columns(g, C.match_certificates(g, parsed, s), parsed, C.zone_share(parsed, s))
+    g = C.certificate_columns(g, certificates, s)
     g = T.attach_tracts(g, shapes).drop("x_l93", "y_l93")
     g = g.join(T.tract_stats(income, housing, s), "code_iris", "left")
     g = g.join(R.parcel_rollup(links, groups), "id_parcelle", "left")
@@ -66,8 +65,8 @@ def gold_full(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
     Only ``deed_lines`` must exist; the columns of an absent source are NULL.
     """
     def build():
-        sources = ["energy_certs", "tract_shapes", "tract_income", "tract_housing", "bldg_links", "bldg_groups"]
-        return assemble_gold(gold_market(spark, base_dir, s), *[table_or_empty(spark, base_dir, name) for name in sources], s)
+        sources = ["tract_shapes", "tract_income", "tract_housing", "bldg_links", "bldg_groups"]
+        return assemble_gold(gold_market(spark, base_dir, s), C.parsed_certificates(spark, base_dir, s), *[table_or_empty(spark, base_dir, name) for name in sources], s)
 
     return _memo(spark, "gold_full", base_dir, s, build)
 
