@@ -132,14 +132,15 @@ def filter_share_report(spark, base_dir: str, s: Settings = DEFAULT) -> DataFram
 # --------------------------------------------------------------- training
 
 def _pipeline(**gbt) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep", stringOrderType="alphabetAsc")
-           for c in CATEGORICAL_FEATURES]
+    # one pass over the rows for the levels of all categories
+    idx = StringIndexer(inputCols=[f"{c}__cat" for c in CATEGORICAL_FEATURES], outputCols=[f"{c}__idx" for c in CATEGORICAL_FEATURES],
+                        handleInvalid="keep", stringOrderType="alphabetAsc")
     bools = [f"{c}__num" for c in BOOLEAN_FEATURES]
     asm = VectorAssembler(inputCols=[f"{c}__f" for c in NUMERIC_FEATURES] + bools
                           + [f"{c}__idx" for c in CATEGORICAL_FEATURES],
                           outputCol="features", handleInvalid="keep")
     reg = GBTRegressor(featuresCol="features", labelCol="label", weightCol="poids", **gbt)
-    return Pipeline(stages=idx + [asm, reg])
+    return Pipeline(stages=[idx, asm, reg])
 
 
 # Tree learners take no missing values: a missing number becomes this sentinel, below the
@@ -152,7 +153,7 @@ def _prep(df: DataFrame) -> DataFrame:
     return df.withColumns({
         **{f"{c}__num": F.coalesce(F.col(c).cast("double"), F.lit(MISSING)) for c in BOOLEAN_FEATURES},
         **{f"{c}__f": F.coalesce(F.col(c).cast("double"), F.lit(MISSING)) for c in NUMERIC_FEATURES},
-        **{c: F.coalesce(F.col(c), F.lit("__null__")) for c in CATEGORICAL_FEATURES}})
+        **{f"{c}__cat": F.coalesce(F.col(c), F.lit("__null__")) for c in CATEGORICAL_FEATURES}})
 
 
 class FittedModel:
@@ -169,7 +170,7 @@ class FittedModel:
         return _pipeline(**dict(GBT_PARAMS, maxIter=max(1, self.n_trees))).fit(self._all_rows)
 
     def categories(self) -> dict:
-        return {c: list(m.labels) for c, m in zip(CATEGORICAL_FEATURES, self.full.stages[:len(CATEGORICAL_FEATURES)])}
+        return {c: list(labels) for c, labels in zip(CATEGORICAL_FEATURES, self.full.stages[0].labelsArray)}
 
     def top_features(self, k: int = 8) -> list[tuple[str, float]]:
         names = NUMERIC_FEATURES + [f"{c}" for c in BOOLEAN_FEATURES] + CATEGORICAL_FEATURES
@@ -218,7 +219,7 @@ def run_training(spark, base_dir: str, out_dir: str, s: Settings = DEFAULT) -> d
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Rows + prediction_prix_m2 = exp(predicted ln price)."""
     out = model.transform(_prep(rows)).withColumn("prediction_prix_m2", F.exp("prediction"))
-    return out.drop(*[c for c in out.columns if c.endswith(("__idx", "__num", "__f"))], "features")
+    return out.drop(*[c for c in out.columns if c.endswith(("__idx", "__num", "__f", "__cat"))], "features")
 
 
 def price_model_training(spark, base_dir: str, s: Settings = DEFAULT) -> DataFrame:
