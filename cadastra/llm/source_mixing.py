@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ADDED = ("weight", "block", "slot", "start", "in_mix")
+MOST_SHELVES = 4096
 
 
 def capped_shares(sizes: dict, max_share: float) -> dict:
@@ -72,16 +73,19 @@ def mix(docs: DataFrame, weights: dict | None = None, max_share: float = 0.25, b
     """``docs`` with each document's place in the mix.
 
     ``weights`` maps sources to target weights; without it, sources keep their natural shares
-    but none exceeds ``max_share``. Sorting by ``slot`` and ``start`` gives the mixed order.
+    but none exceeds ``max_share``. Sorting by ``slot`` and ``start`` gives the mixed order; the
+    partitions of the result already follow it, but for a few blocks at their borders.
     The number of sources is bounded by what a user can weight: their totals reach the driver.
     """
     spark = docs.sparkSession
     rows = docs.select(F.struct("*").alias("row"), F.col(source_col).cast("string").alias("source"),
                        (F.coalesce(F.octet_length(text_col), F.lit(0)) + 1).cast("long").alias("size"),
                        F.xxhash64(F.col(id_col), F.col(text_col)).alias("place"))
-    # running totals in two steps, so that no task orders a whole source
-    shelves = max(1, docs.count() // 5000)
-    rows = rows.withColumn("shelf", F.pmod("place", F.lit(shelves)))
+    # Running totals in two steps, so that no task orders a whole source. Shelf by shelf is also
+    # the mixed order, so the texts move once and the windows below find them in place.
+    shelves = min(max(1, docs.count() // 500), MOST_SHELVES)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.withColumn("shelf", F.pmod("place", F.lit(shelves))).repartitionByRange(parts, "shelf")
     shelf_sizes = (docs.select(F.col(source_col).cast("string").alias("source"),
                                (F.coalesce(F.octet_length(text_col), F.lit(0)) + 1).cast("long").alias("size"),
                                F.pmod(F.xxhash64(F.col(id_col), F.col(text_col)), F.lit(shelves)).alias("shelf"))
@@ -101,7 +105,8 @@ def mix(docs: DataFrame, weights: dict | None = None, max_share: float = 0.25, b
     before = Window.partitionBy("source").orderBy("shelf").rowsBetween(Window.unboundedPreceding, -1)
     starts = shelf_sizes.select("source", "shelf", F.coalesce(F.sum("shelf_size").over(before), F.lit(0)).alias("shelf_start"))
     within = Window.partitionBy("source", "shelf").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (_join(rows.withColumn("offset", F.coalesce(F.sum("size").over(within), F.lit(0))), starts, "source", "shelf")
+    offset = F.coalesce(F.sum("size").over(within), F.lit(0))
+    placed = (_join(rows.withColumn("offset", offset), F.broadcast(starts), "source", "shelf")  # MOST_SHELVES rows a source
               .withColumn("start", F.col("shelf_start") + F.col("offset"))
               .withColumn("block", F.floor(F.col("start") / block_bytes)))
     placed = _join(placed, F.broadcast(sources), "source")  # one row per source
