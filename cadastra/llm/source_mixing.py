@@ -78,7 +78,9 @@ def mix(docs: DataFrame, weights: dict | None = None, max_share: float = 0.25, b
     The number of sources is bounded by what a user can weight: their totals reach the driver.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.struct("*").alias("row"), F.col(source_col).cast("string").alias("source"),
+    # numbered names can't clash, and columns that the caller drops, such as the text, never move
+    held = {c: f"column_{i}" for i, c in enumerate(docs.columns)}
+    rows = docs.select(*[F.col(f"`{c}`").alias(name) for c, name in held.items()], F.col(source_col).cast("string").alias("source"),
                        (F.coalesce(F.octet_length(text_col), F.lit(0)) + 1).cast("long").alias("size"),
                        F.xxhash64(F.col(id_col), F.col(text_col)).alias("place"))
     # Running totals in two steps, so that no task orders a whole source. Shelf by shelf is also
@@ -113,7 +115,7 @@ def mix(docs: DataFrame, weights: dict | None = None, max_share: float = 0.25, b
     placed = placed.withColumn("turn", F.col("block") % F.col("per_cycle"))
     placed = _join(placed, F.broadcast(cycle), "source", "turn")  # one row per slot of the cycle
     slot = F.floor(F.col("block") / F.col("per_cycle")) * F.lit(sum(given.values())) + F.col("cycle_slot")
-    return placed.select(*[F.col(f"row.`{c}`") for c in docs.columns if c not in ADDED], "weight", "block",
+    return placed.select(*[F.col(name).alias(c) for c, name in held.items() if c not in ADDED], "weight", "block",
                          slot.alias("slot"), "start", (F.col("start") < F.col("quota")).alias("in_mix"))
 
 
