@@ -1,11 +1,12 @@
 """Steps that were read for the last time leave no files behind."""
 
 import glob
+import os
 import time
 
 from pyspark.sql import functions as F
 
-from cadastra.llm import passage_dedup, shingle_join
+from cadastra.llm import line_dedup, passage_dedup, shingle_join
 from cadastra.session import checkpoint_root, materialize
 
 
@@ -45,3 +46,18 @@ def test_passage_removal_keeps_no_strips(spark):
     kept = {r.doc_id: bytes(r.text).decode() for r in passage_dedup.drop_repeated_passages(docs).collect()}
     assert kept == {1: shared + "first", 2: "second "}
     assert held() == before
+
+
+def test_filters_are_gone_when_documents_are_joined(spark, monkeypatch):
+    sent = []
+    send = type(spark.sparkContext).broadcast
+
+    def noted(context, value):
+        sent.append(send(context, value))
+        return sent[-1]
+
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", noted)
+    docs = spark.createDataFrame([(1, "one two three"), (2, "one two three")], "doc_id long, text string")
+    shingle_join.link_documents(docs)
+    line_dedup.drop_shared_lines(docs)
+    assert len(sent) == 3 and not any(os.path.exists(b._path) for b in sent)
