@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from cadastra.functions.stats import median, median_of_few
 from cadastra.operators.combine import attach_totals
 from cadastra.operators.ranking import global_row_number, hash_sample, hash_sample_per_group, top_n_per_group
 
@@ -74,3 +75,10 @@ def test_global_row_number_over_many_files(spark, tmp_path):
     spark.range(1_000_000).select(F.xxhash64("id").alias("k"), "id").write.parquet(path)
     got = global_row_number(spark.read.parquet(path), ["k", "id"], partitions=16)
     assert tuple(got.agg(F.min("row_id"), F.max("row_id"), F.count_distinct("row_id")).first()) == (1, 1_000_000, 1_000_000)
+
+
+def test_median_of_few_is_the_median(spark):
+    df = spark.createDataFrame([(n, float(x) if x % 4 else None) for n in range(7) for x in (9, 2, 5, 4, 7, 2)[:n]], "g int, v double")
+    got = df.groupBy("g").agg(median("v").alias("a"), median_of_few("v").alias("b")).collect()
+    assert len(got) == 6 and all(r.a == r.b for r in got)
+    assert df.where("v is null").agg(median_of_few("v")).first()[0] is None
