@@ -42,6 +42,19 @@ def test_choice_among_many_certificates(spark):
         s.id_mutation: _by_hand(s, held) for s in sales.collect()}
 
 
+def test_least_number_of_a_day_is_chosen(spark):
+    """Made-up certificates of one day, before and after the sale, that differ only by number and building type."""
+    sales, certs = _tables(spark, 1)
+    for days in (-3, 0, 3):
+        on_day = sales.join(certs.drop("date_dpe", "surface", "numero_dpe", "type_batiment"), "code_postal").select(
+            certs.columns[1], "etiquette_ges", F.col("surface_bati").alias("surface"), "code_postal", "numero", "voie_cle",
+            F.date_add("date_mutation", days).alias("date_dpe"), F.explode(F.map_from_arrays(
+                F.array(*[F.lit(n) for n in ("n3", "n1", "n2", "n0")]),
+                F.array(*[F.lit(t) for t in ("appartement", "immeuble", None, "maison")]))).alias("numero_dpe", "type_batiment"))
+        got = match_certificates(sales, on_day).collect()
+        assert [(r.numero_dpe, r.dpe_nb_candidats) for r in got] == [("n1", 3)]
+
+
 def test_large_building_is_not_matched_in_pairs(spark):
     sales, certs = _tables(spark, 60_000)
     start = time.monotonic()
