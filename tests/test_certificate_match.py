@@ -6,6 +6,7 @@ import time
 from pyspark.sql import functions as F
 
 from cadastra.functions.text import street_key
+from cadastra.plans import certificates
 from cadastra.plans.certificates import match_certificates
 
 
@@ -55,6 +56,13 @@ def test_least_number_of_a_day_is_chosen(spark):
         assert [(r.numero_dpe, r.dpe_nb_candidats) for r in got] == [("n1", 3)]
 
 
+def test_summary_matches_sales_once(spark, sf001):
+    def windows(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Window [")
+
+    assert windows(certificates.certificate_match_summary(spark, sf001)) == windows(certificates.certificate_match(spark, sf001))
+
+
 def test_large_building_is_not_matched_in_pairs(spark):
     sales, certs = _tables(spark, 60_000)
     start = time.monotonic()
